@@ -1,16 +1,19 @@
 """Filling in blank fine industries from shipping partners and traffic.
 
-Some parties carry '' as ``industry_lv3``.  A multinomial naive Bayes model,
-trained on the parties whose fine industry is known, predicts it from the fine
-industries of their partners (which way the goods flow, weighted by
-shipments), restricted to the fine industries seen under the party's own
-coarse industry.  Training and scoring are joins and aggregates over
+Some parties carry '' as ``industry_lv3`` (often with '' as ``industry_lv2``
+too).  A multinomial naive Bayes model, trained on the parties whose fine
+industry is known, predicts it from the fine industries of their partners
+(which way the goods flow, weighted by shipments).  Candidates are the fine
+industries seen under the party's own middle industry when that is known,
+else under its coarse industry.  Each party's evidence is scaled to a fixed
+``strength`` (in pseudo-observations), so a busy party's many shipments do
+not drown its prior.  Training and scoring are joins and aggregates over
 (party, feature) and (class, feature) tables; nothing is collected.
 
-Score of class c for party p, with feature weights w(p, f), W(p) = sum of w,
-n(f, c) the class's feature weights and D(c) = sum_f n(f, c) + alpha |F|:
+Score of class c for party p, with scaled feature weights w(p, f), W(p) their
+sum, n(f, c) the class's feature weights and D(c) = sum_f n(f, c) + alpha |F|:
 
-    log P(c | lv1) + W(p) log(alpha / D(c)) + sum_f w(p, f) log(1 + n(f, c) / alpha)
+    log P(c | level) + W(p) log(alpha / D(c)) + sum_f w(p, f) log(1 + n(f, c) / alpha)
 
 which equals the Laplace-smoothed naive Bayes log score without enumerating
 features a class never saw.
@@ -48,12 +51,21 @@ def partner_features(log: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, features: DataFrame, alpha: float = 1.0):
-    """Class priors per coarse industry and per-class feature statistics."""
-    priors = (
-        labelled.groupBy("industry_lv1", "industry_lv3").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("log_prior", F.log(F.col("n") / F.sum("n").over(Window.partitionBy("industry_lv1"))))
-        .select("industry_lv1", "industry_lv3", "log_prior")
-    )
+    """Class priors (per coarse and per middle industry) and per-class feature statistics.
+
+    ``labelled`` has id, industry_lv1, industry_lv2, industry_lv3.
+    """
+    def prior(levels):
+        return (
+            labelled.groupBy(*levels, "industry_lv3").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("log_prior", F.log(F.col("n") / F.sum("n").over(Window.partitionBy(*levels))))
+            .select(*levels, "industry_lv3", "log_prior")
+        )
+
+    priors = {
+        "lv1": prior(["industry_lv1"]),
+        "lv2": prior(["industry_lv1", "industry_lv2"]).filter(F.col("industry_lv2") != ""),
+    }
     class_features = (
         features.join(labelled.select("id", "industry_lv3"), "id")
         .groupBy("industry_lv3", "feature").agg(F.sum("w").alias("n_fc"))
@@ -62,28 +74,40 @@ def train(labelled: DataFrame, features: DataFrame, alpha: float = 1.0):
     class_mass = (
         class_features.groupBy("industry_lv3").agg(F.sum("n_fc").alias("n_c"))
         .crossJoin(F.broadcast(n_features))
-        .select("industry_lv3", F.log(F.lit(alpha) / (F.col("n_c") + F.lit(alpha) * F.col("n_f"))).alias("log_unseen"))
+        .select("industry_lv3",
+                F.log(F.lit(alpha) / (F.col("n_c") + F.lit(alpha) * F.col("n_f"))).alias("log_unseen"))
     )
     return priors, class_features, class_mass
 
 
-def predict(parties: DataFrame, features: DataFrame, priors: DataFrame,
-            class_features: DataFrame, class_mass: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """(id, industry_lv3, score) for ``parties`` (id, industry_lv1): the best class each."""
-    weight = features.groupBy("id").agg(F.sum("w").alias("w_total"))
+def _scaled(features: DataFrame, strength: float) -> DataFrame:
+    total = Window.partitionBy("id")
+    return features.withColumn("w", F.col("w") / F.sum("w").over(total) * F.lit(strength))
+
+
+def predict(parties: DataFrame, features: DataFrame, priors, class_features: DataFrame,
+            class_mass: DataFrame, alpha: float = 1.0, strength: float = 1.0) -> DataFrame:
+    """(id, industry_lv3, score): the best class for each of ``parties``.
+
+    ``parties`` has id, industry_lv1 and industry_lv2 ('' when unknown).
+    """
+    mine = _scaled(features.join(parties.select("id"), "id"), strength)
+    by_lv2 = parties.filter(F.col("industry_lv2") != "").join(
+        priors["lv2"], ["industry_lv1", "industry_lv2"])
+    with_lv2 = by_lv2.select("id").distinct()
+    by_lv1 = parties.join(with_lv2, "id", "left_anti").join(priors["lv1"], "industry_lv1")
     candidates = (
-        parties.select("id", "industry_lv1")
-        .join(priors, "industry_lv1")
+        by_lv2.select("id", "industry_lv3", "log_prior")
+        .unionByName(by_lv1.select("id", "industry_lv3", "log_prior"))
         .join(class_mass, "industry_lv3", "left")
-        .join(weight, "id", "left")
+        .join(mine.groupBy("id").agg(F.sum("w").alias("w_total")), "id", "left")
         .select("id", "industry_lv3",
                 (F.col("log_prior")
                  + F.coalesce(F.col("w_total"), F.lit(0.0)) * F.coalesce(F.col("log_unseen"), F.lit(0.0))
                  ).alias("base"))
     )
     evidence = (
-        features.join(parties.select("id"), "id")
-        .join(class_features, "feature")
+        mine.join(class_features, "feature")
         .groupBy("id", "industry_lv3")
         .agg(F.sum(F.col("w") * F.log1p(F.col("n_fc") / F.lit(alpha))).alias("gain"))
     )
@@ -96,7 +120,7 @@ def predict(parties: DataFrame, features: DataFrame, priors: DataFrame,
     return best.select("id", F.col("b.industry_lv3").alias("industry_lv3"), (-F.col("b.neg")).alias("score"))
 
 
-def infer_blank_industry(log: DataFrame, alpha: float = 1.0) -> DataFrame:
+def infer_blank_industry(log: DataFrame, alpha: float = 1.0, strength: float = 1.0) -> DataFrame:
     """Parties whose chosen row has '' as fine industry, with a predicted one.
 
     Columns: id, industry_lv1, industry_lv3 (predicted; NULL when no party of
@@ -106,9 +130,9 @@ def infer_blank_industry(log: DataFrame, alpha: float = 1.0) -> DataFrame:
     nodes = graph_nodes(log)
     features = partner_features(log, nodes)
     labelled = nodes.filter(F.col("industry_lv3") != "")
-    blank = nodes.filter(F.col("industry_lv3") == "").select("id", "industry_lv1")
+    blank = nodes.filter(F.col("industry_lv3") == "").select("id", "industry_lv1", "industry_lv2")
     priors, class_features, class_mass = train(labelled, features, alpha)
-    guesses = predict(blank, features, priors, class_features, class_mass, alpha)
+    guesses = predict(blank, features, priors, class_features, class_mass, alpha, strength)
     return blank.join(guesses, "id", "left").select("id", "industry_lv1", "industry_lv3", "score")
 
 

@@ -28,9 +28,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_b
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+# The parser hands an unquoted empty field over as this marker, which the
+# reader then turns into NULL; a quoted empty field "" stays ''.
+_NULL_MARKER = "\u0000null\u0000"
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by ``write_csv`` with the given schema."""
-    return spark.read.options(**_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    return (
+        spark.read.options(**_OPTIONS).option("nullValue", _NULL_MARKER)
+        .option("mode", "FAILFAST").schema(schema).csv(path)
+    )
 
 
 def read_count_file(spark: SparkSession, path: str, key: str = "area_city") -> DataFrame:
