@@ -7,10 +7,11 @@ The node rule picks, per id, the candidate with the smallest
 strings compared in code point order, so fields of different rows are never
 mixed and the result does not depend on row order.
 
-Both roles come out of one scan (``inline`` over a two-element array), and the
-choice is a single ``min`` over a struct per id: partial aggregation keeps
-only one candidate per id and partition before the shuffle, which also absorbs
-very busy parties.
+Both roles come out of one scan (``inline`` over a two-element array).  The
+candidates are first collapsed to distinct versions (id, role, attributes) by
+a hash aggregate with map-side combining, which absorbs repeats and very busy
+parties before any shuffle; the struct ``min`` per id (a sort-based aggregate)
+then runs only over those few versions.
 """
 
 from __future__ import annotations
@@ -37,16 +38,25 @@ def party_candidates(log: DataFrame) -> DataFrame:
         _role_struct("src", SENDER_ROLE), _role_struct("trg", RECEIVER_ROLE))))
 
 
-def role_parties(log: DataFrame, prefix: str) -> DataFrame:
-    """One row per id of one role (``'src'`` or ``'trg'``), smallest attribute tuple wins."""
-    best = F.min(F.struct(*[blank_if_null(f"{prefix}_{a}").alias(a) for a in ATTRIBUTES]))
+def versions(cands: DataFrame, keys=("id", "role")) -> DataFrame:
+    """Distinct candidate versions with their number of rows ``n``."""
+    return cands.groupBy(*keys, *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _choose(vers: DataFrame, keys, with_role: bool) -> DataFrame:
+    fields = (["role"] if with_role else []) + ATTRIBUTES
     return (
-        log.groupBy(blank_if_null(f"{prefix}_id").alias("id"))
-        .agg(best.alias("best"))
-        .select("id", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES])
+        vers.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
+        .select(*keys, *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES])
     )
 
 
+def role_parties(log: DataFrame, prefix: str) -> DataFrame:
+    """One row per id of one role (``'src'`` or ``'trg'``), smallest attribute tuple wins."""
+    cands = log.select(*[blank_if_null(f"{prefix}_{f}").alias(f) for f in PARTY_FIELDS])
+    return _choose(versions(cands, keys=("id",)), ["id"], with_role=False)
+
+
 def dedup_senders(log: DataFrame) -> DataFrame:
     """One whole attribute row per sender, from its sender rows only."""
     return role_parties(log, "src")
@@ -63,14 +73,10 @@ def union_parties(log: DataFrame) -> DataFrame:
     A party with both roles appears twice.  Both roles are deduplicated in one
     aggregate over the candidates of a single scan.
     """
-    cands = party_candidates(log)
-    best = F.min(F.struct(*[F.col(a) for a in ATTRIBUTES]))
-    return (
-        cands.groupBy("role", "id").agg(best.alias("best"))
-        .select(
-            F.when(F.col("role") == SENDER_ROLE, F.lit("sender")).otherwise(F.lit("receiver")).alias("role"),
-            "id", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES],
-        )
+    chosen = _choose(versions(party_candidates(log)), ["role", "id"], with_role=False)
+    return chosen.select(
+        F.when(F.col("role") == SENDER_ROLE, F.lit("sender")).otherwise(F.lit("receiver")).alias("role"),
+        "id", *ATTRIBUTES,
     )
 
 
@@ -82,14 +88,15 @@ def party_roles(log: DataFrame) -> DataFrame:
     down receives and never sends; every other node (including parties seen
     only in self-loops) is a relay.
     """
-    cands = party_candidates(log)
-    is_sender = (F.col("role") == SENDER_ROLE).cast("long")
+    vers = versions(party_candidates(log))
+    sender = F.col("role") == SENDER_ROLE
+    zero = F.lit(0).cast("long")
     return (
-        cands.groupBy("id")
+        vers.groupBy("id")
         .agg(
             F.min(F.struct("role", *ATTRIBUTES)).alias("best"),
-            F.sum(is_sender).alias("shipments_out"),
-            F.sum(1 - is_sender).alias("shipments_in"),
+            F.sum(F.when(sender, F.col("n")).otherwise(zero)).alias("shipments_out"),
+            F.sum(F.when(~sender, F.col("n")).otherwise(zero)).alias("shipments_in"),
         )
         .select(
             "id", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES],
@@ -102,11 +109,7 @@ def party_roles(log: DataFrame) -> DataFrame:
 
 def graph_nodes(log: DataFrame) -> DataFrame:
     """One row per party seen in either role, attributes chosen by the node rule."""
-    cands = party_candidates(log)
-    return (
-        cands.groupBy("id").agg(F.min(F.struct("role", *ATTRIBUTES)).alias("best"))
-        .select("id", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES])
-    )
+    return _choose(versions(party_candidates(log)), ["id"], with_role=True)
 
 
 def head_nodes(log: DataFrame) -> DataFrame:
@@ -129,8 +132,7 @@ def party_attribute_conflicts(log: DataFrame) -> DataFrame:
     ``versions`` counts distinct nine-attribute tuples, ``candidates`` the
     candidate rows (a self-loop row gives two).
     """
-    cands = party_candidates(log)
-    per_version = cands.groupBy("id", *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
+    per_version = versions(party_candidates(log), keys=("id",))
     return (
         per_version.groupBy("id")
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("candidates"))
