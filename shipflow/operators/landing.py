@@ -75,3 +75,12 @@ SELECT file_name, count(*)::BIGINT AS rows,
        min(landed_at) AS first_landed_at
 FROM ({_CLASSIFIED}) GROUP BY 1
 """
+# Reference SQL: valid lines per whole days from ship date to UTC landing date.
+LANDING_LAG_PROFILE_SQL = f"""
+WITH v AS (SELECT fields[12] AS ship, landed_at FROM ({_CLASSIFIED}) WHERE line_class = 'valid'),
+t AS (SELECT CASE WHEN regexp_full_match(ship, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime(ship, '%Y-%m-%d %H:%M:%S') END AS s, landed_at FROM v)
+SELECT (floor(epoch(landed_at) / 86400) - datediff('day', DATE '1970-01-01', CAST(s AS DATE)))::INTEGER AS lag_days,
+       count(*)::BIGINT AS lines
+FROM t GROUP BY 1
+"""

@@ -16,12 +16,14 @@ from shipflow.operators.parties import party_roles
 from shipflow.schema import RECEIVER_ROLE, SENDER_ROLE
 
 
+def project_endpoints(log: DataFrame) -> DataFrame:
+    """(src_id, trg_id) of every row, repeats kept, NULL as ''."""
+    return log.select(blank_if_null("src_id").alias("src_id"), blank_if_null("trg_id").alias("trg_id"))
+
+
 def graph_links(log: DataFrame) -> DataFrame:
     """(src_id, trg_id, count): rows per ordered pair."""
-    return (
-        log.groupBy(blank_if_null("src_id").alias("src_id"), blank_if_null("trg_id").alias("trg_id"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return project_endpoints(log).groupBy("src_id", "trg_id").agg(F.count(F.lit(1)).alias("count"))
 
 
 def sender_ids(log: DataFrame) -> DataFrame:

@@ -197,3 +197,44 @@ v AS (SELECT id, {_ATTR_LIST}, count(*) AS n FROM c GROUP BY ALL)
 SELECT id, count(*)::BIGINT AS versions, sum(n)::BIGINT AS candidates
 FROM v GROUP BY id HAVING count(*) >= 2
 """
+
+
+def project_senders(log: DataFrame) -> DataFrame:
+    """The ten sender fields of every row, prefix dropped, NULL as ''."""
+    return log.select(*[blank_if_null(s).alias(f) for s, f in zip(SRC_FIELDS, PARTY_FIELDS)])
+
+
+def project_receivers(log: DataFrame) -> DataFrame:
+    """The ten receiver fields of every row, prefix dropped, NULL as ''."""
+    return log.select(*[blank_if_null(t).alias(f) for t, f in zip(TRG_FIELDS, PARTY_FIELDS)])
+
+
+def _column_name(df: DataFrame, ref) -> str:
+    return df.columns[ref] if isinstance(ref, int) else ref
+
+
+def as_party_log(df: DataFrame, src_id, trg_id, src_attrs=(), trg_attrs=()) -> DataFrame:
+    """Any table as a log of sender and receiver fields, columns given by name or position.
+
+    ``src_attrs`` / ``trg_attrs`` map onto the nine attributes in order; the
+    attributes not given are ''.  The result has the 20 ``src_``/``trg_``
+    columns and feeds every party and link operator.
+    """
+    def side(prefix, id_ref, attr_refs):
+        if len(attr_refs) > len(ATTRIBUTES):
+            raise ValueError(f"at most {len(ATTRIBUTES)} attribute columns per side")
+        cols = [F.col(_column_name(df, id_ref)).cast("string").alias(f"{prefix}_id")]
+        for i, a in enumerate(ATTRIBUTES):
+            if i < len(attr_refs):
+                cols.append(F.col(_column_name(df, attr_refs[i])).cast("string").alias(f"{prefix}_{a}"))
+            else:
+                cols.append(F.lit("").alias(f"{prefix}_{a}"))
+        return cols
+    return df.select(*side("src", src_id, list(src_attrs)), *side("trg", trg_id, list(trg_attrs)))
+
+
+def graph_from_columns(df: DataFrame, src_id, trg_id, src_attrs=(), trg_attrs=()):
+    """(nodes, links) of the graph of any table whose rows link two id columns."""
+    from shipflow.operators.links import graph_links
+    log = as_party_log(df, src_id, trg_id, src_attrs, trg_attrs)
+    return graph_nodes(log), graph_links(log)

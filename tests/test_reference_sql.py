@@ -67,6 +67,7 @@ CASES = {
     "landed_rows": landing.LAND_LOG_LINES_SQL,
     "quarantine_log_lines": landing.QUARANTINE_LOG_LINES_SQL,
     "landing_file_report": landing.LANDING_FILE_REPORT_SQL,
+    "landing_lag_profile": landing.LANDING_LAG_PROFILE_SQL,
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
