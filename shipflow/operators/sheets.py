@@ -26,13 +26,13 @@ def total_count(sheets: DataFrame) -> DataFrame:
     return sheet_rows(sheets).groupBy("sheet").agg(F.sum("count").alias("total"))
 
 
-def share_of_total(sheets: DataFrame) -> DataFrame:
-    """(sheet, key, count, pct) for every input row.
+def share_of_total(sheets: DataFrame, key: str = "key") -> DataFrame:
+    """(sheet, key, count, pct) for every input row; ``key`` names the key column.
 
     Totals (one row per sheet) are joined back; the planner may broadcast them
     after measuring their size at run time.
     """
-    rows = sheet_rows(sheets)
+    rows = sheet_rows(sheets, key)
     totals = rows.groupBy("sheet").agg(F.sum("count").alias("_total"))
     return rows.join(totals, "sheet").select(
         "sheet", "key", "count", share_text("count", "_total").alias("pct"))
@@ -43,16 +43,16 @@ def share_order(key: str = "key") -> list:
     return [F.col("pct").desc_nulls_last(), F.col(key).asc()]
 
 
-def shares_sorted(sheets: DataFrame) -> DataFrame:
+def shares_sorted(sheets: DataFrame, key: str = "key") -> DataFrame:
     """(sheet, key, pct, position): rows ranked by pct descending, then key, per sheet."""
-    shares = share_of_total(sheets).select("sheet", "key", "pct")
+    shares = share_of_total(sheets, key).select("sheet", "key", "pct")
     return group_positions(shares, ["sheet"], share_order()).select("sheet", "key", "pct", "position")
 
 
-def share_checksum(sheets: DataFrame) -> DataFrame:
+def share_checksum(sheets: DataFrame, key: str = "key") -> DataFrame:
     """(sheet, pct_sum): exact decimal sum of each sheet's four-decimal shares."""
     return (
-        share_of_total(sheets)
+        share_of_total(sheets, key)
         .groupBy("sheet")
         .agg(F.sum(F.col("pct").cast("decimal(10,4)")).cast("double").alias("pct_sum"))
     )

@@ -76,15 +76,17 @@ def write_traffic_counts(log: DataFrame, out_dir: str, dimensions=TRAFFIC_DIMENS
     return profile
 
 
-def write_sheet_shares(sheets: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+def write_sheet_shares(sheets: DataFrame, out_dir: str, mode: str = "errorifexists",
+                       key: str = "key") -> DataFrame:
     """Write every sheet's shares ordered by pct descending then key, and the checksums.
 
     Rows are range-partitioned on (sheet, pct, key) and sorted within each
     task, so a sheet may span several files whose names follow its order.
     Writes ``<out_dir>/pct`` (one folder per sheet) and ``<out_dir>/checksum``
-    (sheet, pct_sum).  Returns the checksums.
+    (sheet, pct_sum).  ``key`` names the input's key column.  Returns the
+    checksums.
     """
-    shares = reliable_checkpoint(share_of_total(sheets).select("sheet", "key", "pct"))
+    shares = reliable_checkpoint(share_of_total(sheets, key).select("sheet", "key", "pct"))
     order = [F.col("sheet"), *share_order()]
     ordered = shares.repartitionByRange(*order).sortWithinPartitions(*order)
     write_csv(ordered, f"{out_dir.rstrip('/')}/pct", mode, partition_by=["sheet"])
