@@ -21,9 +21,19 @@ def strip_one_cr(c) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
+# Characters with a meaning in Java regular expressions.
+_REGEX_SPECIAL = set(".$|()[{^?*+\\")
+
+
 def split_fields(c, sep: str = "\t") -> Column:
     """Split on every occurrence of a literal separator, keeping empty fields.
 
-    An empty string gives one empty field; trailing empty fields are kept.
+    An empty string gives one empty field; trailing empty fields are kept.  A
+    single plain character is passed as is, which lets the JVM split without
+    a regular expression; anything else is quoted.
     """
-    return F.split(_col(c), "\\Q" + sep + "\\E", -1)
+    if len(sep) == 1 and sep not in _REGEX_SPECIAL:
+        pattern = sep
+    else:
+        pattern = "\\Q" + sep + "\\E"
+    return F.split(_col(c), pattern, -1)
