@@ -47,3 +47,18 @@ def wallclock_seconds(c) -> Column:
         + hour.cast("long") * 3600 + minute * 60 + second
     )
     return F.when(valid, seconds)
+
+
+def seconds_to_text(secs) -> Column:
+    """Inverse of ``wallclock_seconds``: 'yyyy-MM-dd HH:mm:ss' text, no time zone involved."""
+    secs = _col(secs)
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    rest = F.pmod(secs, F.lit(86400))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "),
+                    two(F.floor(rest / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(rest, F.lit(3600)) / 60)), F.lit(":"),
+                    two(F.pmod(rest, F.lit(60))))

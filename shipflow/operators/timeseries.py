@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.functions.text import blank_if_null
-from shipflow.functions.timestamps import text_date, wallclock_seconds
+from shipflow.functions.timestamps import seconds_to_text, text_date, wallclock_seconds
 
 
 def daily_city_shipments(log: DataFrame) -> DataFrame:
@@ -132,3 +132,65 @@ SELECT strftime(f, '%Y-%m') AS first_month, count(*)::BIGINT AS new_senders
 FROM (SELECT coalesce(src_id, '') AS id, min({_strict('ship_timestamp')}) AS f FROM shipment_log GROUP BY 1)
 WHERE f IS NOT NULL GROUP BY 1
 """
+
+
+def delivery_bands_by_route(log: DataFrame, hours=(24, 48, 72)) -> DataFrame:
+    """Per (sender city, receiver city): used rows and the share delivered within each band.
+
+    Rows are used as in ``transit_hours``.  ``within_<h>h`` is the four-decimal
+    share of used rows with at most h transit hours.
+    """
+    from shipflow.functions.shares import share_text
+    counts = [F.sum((F.col("hours") <= F.lit(float(h))).cast("long")).alias(f"_n{h}") for h in hours]
+    agg = (
+        transit_hours(log)
+        .groupBy(blank_if_null("src_area_city").alias("src_area_city"),
+                 blank_if_null("trg_area_city").alias("trg_area_city"))
+        .agg(F.count(F.lit(1)).alias("shipments"), *counts)
+    )
+    return agg.select("src_area_city", "trg_area_city", "shipments",
+                      *[share_text(f"_n{h}", "shipments").alias(f"within_{h}h") for h in hours])
+
+
+def dormant_senders(log: DataFrame, days: int = 30) -> DataFrame:
+    """Senders whose last readable ship time is more than ``days`` days before the log's last one.
+
+    Columns: src_id, last_ship (text of the latest ship time), shipments (all
+    rows of the sender) and idle_days (whole days from its last ship time to
+    the log's last ship time).  The log's last ship time is one global
+    maximum over the per-sender maxima, joined back as a single row.
+    """
+    ship = wallclock_seconds("ship_timestamp")
+    per_sender = (
+        log.select(blank_if_null("src_id").alias("src_id"), ship.alias("s"), F.col("ship_timestamp"))
+        .groupBy("src_id")
+        .agg(F.max("s").alias("last_s"), F.count(F.lit(1)).alias("shipments"))
+    )
+    latest = per_sender.agg(F.max("last_s").alias("log_last"))
+    idle = F.floor((F.col("log_last") - F.col("last_s")) / 86400).cast("long")
+    text = seconds_to_text("last_s")
+    return (
+        per_sender.filter(F.col("last_s").isNotNull())
+        .crossJoin(F.broadcast(latest))
+        .filter(F.col("log_last") - F.col("last_s") > F.lit(days * 86400))
+        .select("src_id", text.alias("last_ship"), "shipments", idle.alias("idle_days"))
+    )
+
+
+# Reference SQL: share of shipments per route delivered within 24, 48 and 72 hours.
+DELIVERY_BANDS_BY_ROUTE_SQL = f"""
+SELECT src_area_city, trg_area_city, count(*)::BIGINT AS shipments,
+       printf('%.4f', (count(*) FILTER (WHERE hours <= 24))::DOUBLE / count(*)) AS within_24h,
+       printf('%.4f', (count(*) FILTER (WHERE hours <= 48))::DOUBLE / count(*)) AS within_48h,
+       printf('%.4f', (count(*) FILTER (WHERE hours <= 72))::DOUBLE / count(*)) AS within_72h
+FROM ({_USED}) GROUP BY 1, 2
+"""
+# Reference SQL: senders idle for more than 30 days at the end of the log.
+DORMANT_SENDERS_SQL = f"""
+WITH p AS (SELECT coalesce(src_id, '') AS src_id, max({_strict('ship_timestamp')}) AS last_s, count(*) AS shipments
+           FROM shipment_log GROUP BY 1),
+m AS (SELECT max(last_s) AS log_last FROM p)
+SELECT src_id, strftime(last_s, '%Y-%m-%d %H:%M:%S') AS last_ship, shipments::BIGINT AS shipments,
+       floor((epoch(log_last) - epoch(last_s)) / 86400)::BIGINT AS idle_days
+FROM p, m WHERE last_s IS NOT NULL AND epoch(log_last) - epoch(last_s) > 30 * 86400
+"""

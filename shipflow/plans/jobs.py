@@ -298,6 +298,16 @@ def approx_transit_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.approx_transit_quantiles(_log(spark, root))
 
 
+def delivery_bands_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each route's shipments delivered within 24, 48 and 72 hours."""
+    return timeseries.delivery_bands_by_route(_log(spark, root))
+
+
+def dormant_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Senders idle for more than 30 days at the end of the log."""
+    return timeseries.dormant_senders(_log(spark, root))
+
+
 def monthly_new_senders(spark: SparkSession, root: str) -> DataFrame:
     """Senders by month of first shipment."""
     return timeseries.monthly_new_senders(_log(spark, root))

@@ -63,6 +63,8 @@ CASES = {
     "daily_city_shipments": timeseries.DAILY_CITY_SHIPMENTS_SQL,
     "transit_time_by_route": timeseries.TRANSIT_TIME_BY_ROUTE_SQL,
     "monthly_new_senders": timeseries.MONTHLY_NEW_SENDERS_SQL,
+    "delivery_bands_by_route": timeseries.DELIVERY_BANDS_BY_ROUTE_SQL,
+    "dormant_senders": timeseries.DORMANT_SENDERS_SQL,
     "land_log_lines": landing.LAND_LOG_LINES_SQL,
     "landed_rows": landing.LAND_LOG_LINES_SQL,
     "quarantine_log_lines": landing.QUARANTINE_LOG_LINES_SQL,
