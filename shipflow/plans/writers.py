@@ -80,16 +80,15 @@ def write_sheet_shares(sheets: DataFrame, out_dir: str, mode: str = "errorifexis
                        key: str = "key") -> DataFrame:
     """Write every sheet's shares ordered by pct descending then key, and the checksums.
 
-    Rows are range-partitioned on (sheet, pct, key) and sorted within each
-    task, so a sheet may span several files whose names follow its order.
-    Writes ``<out_dir>/pct`` (one folder per sheet) and ``<out_dir>/checksum``
-    (sheet, pct_sum).  ``key`` names the input's key column.  Returns the
-    checksums.
+    ``<out_dir>/pct`` holds (sheet, key, pct) rows sorted by sheet, then pct
+    descending, then key: each sheet's rows are contiguous and in order, and
+    file names follow that order.  The sort is range-partitioned, so a large
+    sheet may span several files and many small sheets share one, instead of
+    one folder per sheet.  ``<out_dir>/checksum`` holds (sheet, pct_sum).
+    ``key`` names the input's key column.  Returns the checksums.
     """
     shares = reliable_checkpoint(share_of_total(sheets, key).select("sheet", "key", "pct"))
-    order = [F.col("sheet"), *share_order()]
-    ordered = shares.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_csv(ordered, f"{out_dir.rstrip('/')}/pct", mode, partition_by=["sheet"])
+    write_csv(shares.orderBy(F.col("sheet"), *share_order()), f"{out_dir.rstrip('/')}/pct", mode)
     checksum = shares.groupBy("sheet").agg(
         F.sum(F.col("pct").cast("decimal(10,4)")).cast("double").alias("pct_sum"))
     write_csv(checksum, f"{out_dir.rstrip('/')}/checksum", mode)

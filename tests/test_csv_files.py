@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import make_log
 from shipflow.plans import writers
@@ -78,5 +77,6 @@ def test_sheet_shares_written_in_order(spark, scratch):
     checksum = writers.write_sheet_shares(df, scratch + "/out")
     sums = {r.sheet: r.pct_sum for r in checksum.collect()}
     assert sums == {"s/1": 1.0, "t": None}
-    back = spark.read.schema("key string, pct string, sheet string").csv(scratch + "/out/pct")
-    assert back.filter(F.col("sheet") == "s/1").count() == 3
+    back = read_csv(spark, scratch + "/out/pct", "sheet string, key string, pct string").collect()
+    assert [tuple(r) for r in back] == [("s/1", "c", "0.5000"), ("s/1", "a", "0.2500"),
+                                        ("s/1", "b", "0.2500"), ("t", "z", None)]
