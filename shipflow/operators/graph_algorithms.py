@@ -88,34 +88,41 @@ def connected_components(log: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component").select("id", "component", "component_size")
 
 
-def hop_depth_from_heads(log: DataFrame) -> DataFrame:
+def hop_depth_from_heads(log: DataFrame, compact_every: int = 8) -> DataFrame:
     """(id, depth): fewest links from any head, for every node a head reaches.
 
     Heads have depth 0.  Each level is the set of links leaving the previous
     level, minus every node already reached; the search stops when a level is
-    empty.
+    empty.  Reached nodes are kept as one written table plus at most
+    ``compact_every`` recent levels, folded into it as they accumulate, so a
+    deep graph does not make every level scan all earlier ones separately.
     """
     links = reliable_checkpoint(
         graph_links(log).filter(F.col("src_id") != F.col("trg_id")).select("src_id", "trg_id"))
     heads = id_roles(log).filter(F.col("max_role") == SENDER_ROLE).select("id")
     level = reliable_checkpoint(heads.withColumn("depth", F.lit(0)))
-    levels = [level]
+    reached, pending = level, []
     depth = 0
     while not level.isEmpty():
         depth += 1
-        reached = levels[0]
-        for lv in levels[1:]:
-            reached = reached.unionByName(lv)
+        seen = reached
+        for lv in pending:
+            seen = seen.unionByName(lv)
         step = (
             level.join(links, level["id"] == links["src_id"])
             .select(F.col("trg_id").alias("id")).distinct()
-            .join(reached.select("id"), "id", "left_anti")
+            .join(seen.select("id"), "id", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         level = reliable_checkpoint(step)
-        levels.append(level)
-    result = levels[0]
-    for lv in levels[1:]:
+        pending.append(level)
+        if len(pending) >= compact_every:
+            folded = reached
+            for lv in pending:
+                folded = folded.unionByName(lv)
+            reached, pending = reliable_checkpoint(folded), []
+    result = reached
+    for lv in pending:
         result = result.unionByName(lv)
     return result.select("id", F.col("depth").cast("int").alias("depth"))
 

@@ -127,6 +127,14 @@ def test_depth_small(small):
     check_depth(small)
 
 
+def test_depth_deep_chain_with_branches(spark):
+    # Made-up chain of 30 hops with a shortcut and a side branch.
+    rows = [{"src_id": f"n{i:03d}", "trg_id": f"n{i + 1:03d}"} for i in range(30)]
+    rows += [{"src_id": "n003", "trg_id": "n020"}, {"src_id": "n010", "trg_id": "side"},
+             {"src_id": "n029", "trg_id": "n005"}]
+    check_depth(make_log(spark, rows))
+
+
 def test_depth_real(real):
     check_depth(real)
 
