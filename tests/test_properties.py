@@ -57,3 +57,28 @@ def test_counts_sum_to_rows_and_ignore_order(spark, sample):
     assert sorted(map(tuple, profile)) == sorted(map(tuple, counts.traffic_profile(shuffled).collect()))
     assert sorted(map(tuple, parties.graph_nodes(log).collect())) == \
         sorted(map(tuple, parties.graph_nodes(shuffled).collect()))
+
+
+sheet_rows = st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3"]),
+                                st.one_of(st.none(), st.sampled_from(["", "k", "K", " k", "a,b"])),
+                                st.integers(min_value=0, max_value=10_000)),
+                      min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(sample=sheet_rows)
+def test_checksum_close_to_one(spark, sample):
+    from shipflow.operators import sheets
+    df = spark.createDataFrame([(s, k, str(c)) for s, k, c in sample],
+                               "sheet string, key string, count string").repartition(3)
+    n = Counter(s for s, _, _ in sample)
+    total = Counter()
+    for s, _, c in sample:
+        total[s] += c
+    for r in sheets.share_checksum(df).collect():
+        if total[r.sheet] == 0:
+            assert r.pct_sum is None
+        else:
+            assert abs(r.pct_sum - 1.0) <= n[r.sheet] * 0.00005 + 1e-12
+    positions = sorted((r.sheet, r.position) for r in sheets.shares_sorted(df).collect())
+    assert positions == sorted((s, i) for s in n for i in range(1, n[s] + 1))
