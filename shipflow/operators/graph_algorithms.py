@@ -134,8 +134,13 @@ def party_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     A link's weight is its row count (self-loops included).  Parties that never
     send spread their rank evenly over all N parties.  The ranks solve
     r = (1-d)/N + d * (sum of r(u) w(u,v)/W(u) + dangling/N) and sum to 1.
-    Iteration stops when the L1 change over one round falls below
-    ``tolerance``; the distance to the exact solution is then below
+
+    Because rank leaving non-sending parties is spread exactly like the
+    teleport term, r is proportional to the solution x of
+    x = (1-d)/N + d * sum of x(u) w(u,v)/W(u), which needs no global sum per
+    round: each round is one join and one aggregate.  The result is divided
+    by the sum of x once at the end.  Iteration stops when the L1 change over
+    one round falls below ``tolerance``; the error in x is then below
     tolerance * d / (1 - d).
     """
     links = graph_links(log)
@@ -143,41 +148,33 @@ def party_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     moves = reliable_checkpoint(
         links.join(out_weight, "src_id")
         .select("src_id", "trg_id", (F.col("count") / F.col("w_out")).alias("p")))
-    nodes = reliable_checkpoint(
-        id_roles(log).select("id", (F.col("min_role") == SENDER_ROLE).alias("sends")))
+    nodes = reliable_checkpoint(id_roles(log).select("id"))
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("id", "sends", F.lit(1.0 / n).alias("rank"))
 
-    def step(r: DataFrame) -> DataFrame:
+    def step(x: DataFrame) -> DataFrame:
         flow = (
-            moves.join(r.select(F.col("id").alias("src_id"), "rank"), "src_id")
+            moves.join(x.select(F.col("id").alias("src_id"), "rank"), "src_id")
             .groupBy(F.col("trg_id").alias("id"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
         )
-        dangling = r.filter(~F.col("sends")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"))
-        return (
-            r.select("id", "sends").join(flow, "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select("id", "sends",
-                    (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                      + F.col("dangling") / F.lit(float(n)))).alias("rank"))
-        )
+        return nodes.join(flow, "id", "left").select(
+            "id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
 
-    ranks = reliable_checkpoint(ranks)
+    x = reliable_checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(MAX_ROUNDS):
-        prev = ranks
-        nxt = prev
+        nxt = x
         for _ in range(rounds_per_check - 1):
             nxt = step(nxt)
-        before_last = reliable_checkpoint(nxt) if rounds_per_check > 1 else prev
-        ranks = reliable_checkpoint(step(before_last))
+        before_last = reliable_checkpoint(nxt) if rounds_per_check > 1 else x
+        x = reliable_checkpoint(step(before_last))
         change = (
-            ranks.alias("a").join(before_last.alias("b"), "id")
+            x.alias("a").join(before_last.alias("b"), "id")
             .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
         )
         if change is None or change < tolerance:
             break
-    return ranks.select("id", "rank")
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

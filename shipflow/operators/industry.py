@@ -70,12 +70,11 @@ def train(labelled: DataFrame, features: DataFrame, alpha: float = 1.0):
         features.join(labelled.select("id", "industry_lv3"), "id")
         .groupBy("industry_lv3", "feature").agg(F.sum("w").alias("n_fc"))
     )
-    n_features = features.select("feature").distinct().agg(F.count(F.lit(1)).alias("n_f"))
+    n_features = features.select("feature").distinct().agg(F.count(F.lit(1))).scalar()
     class_mass = (
         class_features.groupBy("industry_lv3").agg(F.sum("n_fc").alias("n_c"))
-        .crossJoin(F.broadcast(n_features))
         .select("industry_lv3",
-                F.log(F.lit(alpha) / (F.col("n_c") + F.lit(alpha) * F.col("n_f"))).alias("log_unseen"))
+                F.log(F.lit(alpha) / (F.col("n_c") + F.lit(alpha) * n_features)).alias("log_unseen"))
     )
     return priors, class_features, class_mass
 

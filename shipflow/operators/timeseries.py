@@ -158,7 +158,7 @@ def dormant_senders(log: DataFrame, days: int = 30) -> DataFrame:
     Columns: src_id, last_ship (text of the latest ship time), shipments (all
     rows of the sender) and idle_days (whole days from its last ship time to
     the log's last ship time).  The log's last ship time is one global
-    maximum over the per-sender maxima, joined back as a single row.
+    maximum over the per-sender maxima, used as a scalar subquery.
     """
     ship = wallclock_seconds("ship_timestamp")
     per_sender = (
@@ -166,13 +166,12 @@ def dormant_senders(log: DataFrame, days: int = 30) -> DataFrame:
         .groupBy("src_id")
         .agg(F.max("s").alias("last_s"), F.count(F.lit(1)).alias("shipments"))
     )
-    latest = per_sender.agg(F.max("last_s").alias("log_last"))
-    idle = F.floor((F.col("log_last") - F.col("last_s")) / 86400).cast("long")
+    log_last = per_sender.agg(F.max("last_s")).scalar()
+    idle = F.floor((log_last - F.col("last_s")) / 86400).cast("long")
     text = seconds_to_text("last_s")
     return (
         per_sender.filter(F.col("last_s").isNotNull())
-        .crossJoin(F.broadcast(latest))
-        .filter(F.col("log_last") - F.col("last_s") > F.lit(days * 86400))
+        .filter(log_last - F.col("last_s") > F.lit(days * 86400))
         .select("src_id", text.alias("last_ship"), "shipments", idle.alias("idle_days"))
     )
 
