@@ -128,3 +128,10 @@ SELECT dimension, value, count,
        printf('%.4f', count::DOUBLE / (sum(count) OVER (PARTITION BY dimension))::DOUBLE) AS pct
 FROM p
 """
+
+# Reference SQL: each sender city's share of all rows, as four-decimal text.
+SENDER_CITY_SHARES_SQL = """
+SELECT coalesce(src_area_city, '') AS area_city,
+       printf('%.4f', count(*)::DOUBLE / (sum(count(*)) OVER ())::DOUBLE) AS pct
+FROM shipment_log GROUP BY 1
+"""

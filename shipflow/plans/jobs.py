@@ -15,6 +15,7 @@ from shipflow.operators import (
 )
 from shipflow.plans import writers
 from shipflow.session import fresh_dir
+from shipflow.sources.csv_files import read_csv
 from shipflow.sources.log_text import land_lines, quarantine_lines
 from shipflow.sources.tables import read_table, shipment_log
 
@@ -67,6 +68,19 @@ def log_to_counts(spark: SparkSession, root: str) -> DataFrame:
     return writers.write_traffic_counts(_log(spark, root), fresh_dir(spark, "log_to_counts"))
 
 
+def sender_city_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all shipments leaving each sender city, through the count-file hand-off.
+
+    The log's sender-city counts are written as a headerless count file, read
+    back with the CSV reader and turned into a sorted share file; the share
+    file is returned as read back: (area_city, pct).
+    """
+    out = fresh_dir(spark, "sender_city_shares")
+    writers.write_traffic_counts(_log(spark, root), f"{out}/counts", dimensions=["src_area_city"])
+    writers.counts_file_to_shares(spark, f"{out}/counts/src_area_city", "area_city", f"{out}/pct")
+    return read_csv(spark, f"{out}/pct", "area_city string, pct string")
+
+
 def traffic_shares(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of all shipments for every value of the six dimensions."""
     return counts.traffic_shares(_log(spark, root))

@@ -8,7 +8,9 @@ import os
 import pytest
 
 from shipflow.schema import LOG_FIELDS
-from shipflow.sources.log_text import land_lines, quarantine_lines, read_log_text, strict_log
+from shipflow.sources.log_text import (
+    land_lines, log_from_text, quarantine_lines, read_log_text, strict_log,
+)
 from shipflow.operators.landing import landing_file_report, landing_lag_profile
 
 T0 = datetime.datetime(2017, 9, 15, 3, 0, 0)
@@ -93,3 +95,14 @@ def test_empty_input_gives_full_schema(spark):
     out = land_lines(empty)
     assert out.count() == 0
     assert out.columns == ["file_name", "line_no", *LOG_FIELDS]
+
+
+def test_text_log_fails_by_default_and_drops_on_request(spark, scratch):
+    path = os.path.join(scratch, "feed.tsv")
+    with open(path, "w", newline="") as fh:
+        fh.write("\t".join(LOG_FIELDS) + "\n" + line(good(1)) + "\n" + line(good(2)[:23]) + "\n")
+    with pytest.raises(Exception, match="not a valid 24-field record"):
+        log_from_text(spark, scratch).select("src_id").collect()
+    dropped = log_from_text(spark, scratch, mode="drop")
+    assert dropped.columns == LOG_FIELDS
+    assert [r.src_id for r in dropped.collect()] == ["v1_0"]

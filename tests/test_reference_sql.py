@@ -24,6 +24,7 @@ CASES = {
     "count_trg_industry_lv3": counts.count_by_sql("trg_industry_lv3"),
     "log_to_counts": counts.TRAFFIC_PROFILE_SQL,
     "traffic_shares": counts.TRAFFIC_SHARES_SQL,
+    "sender_city_shares": counts.SENDER_CITY_SHARES_SQL,
     "city_flows": counts.pair_counts_sql("src_area_city", "trg_area_city"),
     "city_flow_shares": counts.pair_shares_sql("src_area_city", "trg_area_city"),
     "industry_flows": counts.pair_counts_sql("src_industry_lv1", "trg_industry_lv1"),
