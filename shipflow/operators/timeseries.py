@@ -24,26 +24,39 @@ def daily_city_shipments(log: DataFrame) -> DataFrame:
 
 
 def transit_hours(log: DataFrame) -> DataFrame:
-    """Rows with both times readable and delivery not before shipment, plus ``hours``."""
+    """Rows with both times readable and delivery not before shipment.
+
+    Adds ``transit_seconds`` (whole seconds, exact) and ``hours`` (a double).
+    """
     ship = wallclock_seconds("ship_timestamp")
     deliver = wallclock_seconds("deliver_timestamp")
     return (
         log.withColumn("_ship", ship).withColumn("_deliver", deliver)
         .filter(F.col("_ship").isNotNull() & F.col("_deliver").isNotNull()
                 & (F.col("_deliver") >= F.col("_ship")))
-        .withColumn("hours", (F.col("_deliver") - F.col("_ship")) / F.lit(3600.0))
+        .withColumn("transit_seconds", F.col("_deliver") - F.col("_ship"))
+        .withColumn("hours", F.col("transit_seconds") / F.lit(3600.0))
         .drop("_ship", "_deliver")
     )
 
 
 def transit_time_by_route(log: DataFrame) -> DataFrame:
-    """Per (sender city, receiver city): used rows and mean, min, max transit hours."""
+    """Per (sender city, receiver city): used rows and mean, min, max transit hours.
+
+    The mean sums whole seconds as integers and divides once, so it does not
+    depend on the order in which partitions are added up.
+    """
+    secs = F.col("transit_seconds")
     return (
         transit_hours(log)
         .groupBy(blank_if_null("src_area_city").alias("src_area_city"),
                  blank_if_null("trg_area_city").alias("trg_area_city"))
-        .agg(F.count(F.lit(1)).alias("shipments"), F.avg("hours").alias("avg_hours"),
-             F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours"))
+        .agg(F.count(F.lit(1)).alias("shipments"), F.sum(secs).alias("_total"),
+             F.min(secs).alias("_min"), F.max(secs).alias("_max"))
+        .select("src_area_city", "trg_area_city", "shipments",
+                (F.col("_total").cast("double") / F.col("shipments") / F.lit(3600.0)).alias("avg_hours"),
+                (F.col("_min") / F.lit(3600.0)).alias("min_hours"),
+                (F.col("_max") / F.lit(3600.0)).alias("max_hours"))
     )
 
 
@@ -115,15 +128,16 @@ WHERE s IS NOT NULL GROUP BY 1, 2
 """
 _USED = f"""
 SELECT coalesce(src_area_city, '') AS src_area_city, coalesce(trg_area_city, '') AS trg_area_city,
-       (epoch(d) - epoch(s)) / 3600.0 AS hours
+       (epoch(d) - epoch(s))::BIGINT AS secs, (epoch(d) - epoch(s)) / 3600.0 AS hours
 FROM (SELECT {_strict('ship_timestamp')} AS s, {_strict('deliver_timestamp')} AS d,
              src_area_city, trg_area_city FROM shipment_log)
 WHERE s IS NOT NULL AND d IS NOT NULL AND d >= s
 """
 # Reference SQL: transit hours per route.
 TRANSIT_TIME_BY_ROUTE_SQL = f"""
-SELECT src_area_city, trg_area_city, count(*)::BIGINT AS shipments, avg(hours) AS avg_hours,
-       min(hours) AS min_hours, max(hours) AS max_hours
+SELECT src_area_city, trg_area_city, count(*)::BIGINT AS shipments,
+       sum(secs)::DOUBLE / count(*) / 3600.0 AS avg_hours,
+       min(secs) / 3600.0 AS min_hours, max(secs) / 3600.0 AS max_hours
 FROM ({_USED}) GROUP BY 1, 2
 """
 # Reference SQL: senders per month of their first readable ship time.
