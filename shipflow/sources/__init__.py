@@ -10,6 +10,7 @@ from shipflow.sources.log_text import (
     bind_log_schema,
     classify_lines,
     land_lines,
+    log_from_text,
     quarantine_lines,
     read_log_text,
 )
@@ -17,6 +18,7 @@ from shipflow.sources.csv_files import read_count_file, write_csv
 
 __all__ = [
     "read_table", "shipment_log",
-    "bind_log_schema", "classify_lines", "land_lines", "quarantine_lines", "read_log_text",
+    "bind_log_schema", "classify_lines", "land_lines", "log_from_text", "quarantine_lines",
+    "read_log_text",
     "read_count_file", "write_csv",
 ]
