@@ -178,3 +178,38 @@ def party_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             break
     total = x.agg(F.sum("rank")).first()[0]
     return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+
+
+_DISTINCT_EDGES_SQL = """e AS (SELECT DISTINCT coalesce(src_id, '') AS s, coalesce(trg_id, '') AS t FROM shipment_log
+            WHERE coalesce(src_id, '') <> coalesce(trg_id, ''))"""
+
+# Reference SQL (DuckDB recursive CTE): breadth-first levels from all heads.
+HOP_DEPTH_FROM_HEADS_SQL = f"""
+WITH RECURSIVE {_DISTINCT_EDGES_SQL},
+heads AS (SELECT coalesce(src_id, '') AS id FROM shipment_log
+          EXCEPT SELECT coalesce(trg_id, '') FROM shipment_log),
+bfs(id, depth) USING KEY (id) AS (
+  SELECT id, 0 FROM heads
+  UNION
+  SELECT e.t, min(b.depth) + 1 FROM bfs b JOIN e ON e.s = b.id
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.id = e.t)
+  GROUP BY e.t
+)
+SELECT id, depth::INTEGER AS depth FROM bfs
+"""
+
+# Reference SQL (DuckDB recursive CTE): smallest-id label propagation over undirected links.
+CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_DISTINCT_EDGES_SQL},
+u AS (SELECT s AS a, t AS b FROM e UNION SELECT t, s FROM e),
+nodes AS (SELECT coalesce(src_id, '') AS id FROM shipment_log
+          UNION SELECT coalesce(trg_id, '') FROM shipment_log),
+cc(id, comp) USING KEY (id) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT u.b, min(c.comp) FROM cc c JOIN u ON u.a = c.id
+  GROUP BY u.b
+  HAVING min(c.comp) < (SELECT r.comp FROM recurring.cc r WHERE r.id = u.b)
+)
+SELECT id, comp AS component, (count(*) OVER (PARTITION BY comp))::BIGINT AS component_size FROM cc
+"""

@@ -145,3 +145,15 @@ def test_rank_small(small):
 
 def test_rank_real(real):
     check_rank(real)
+
+
+def test_recursive_reference_sql_matches_brute_force(spark, scratch):
+    import duckdb
+    rows = [{"src_id": a, "trg_id": b} for a, b in SMALL]
+    make_log(spark, rows).write.parquet(scratch + "/shipment_log.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW shipment_log AS SELECT * FROM read_parquet('{scratch}/shipment_log.parquet')")
+    depth = dict(con.execute(ga.HOP_DEPTH_FROM_HEADS_SQL).fetchall())
+    assert depth == brute_depth(SMALL)
+    comps = {r[0]: (r[1], r[2]) for r in con.execute(ga.CONNECTED_COMPONENTS_SQL).fetchall()}
+    assert comps == brute_components(SMALL)

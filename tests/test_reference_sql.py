@@ -12,7 +12,9 @@ import pytest
 
 from conftest import data_dir
 from reference import assert_same, duck
-from shipflow.operators import counts, landing, links, parties, quality, sheets, timeseries
+from shipflow.operators import (
+    counts, graph_algorithms, landing, links, parties, quality, sheets, timeseries,
+)
 from shipflow.plans import jobs
 
 CASES = {
@@ -56,6 +58,8 @@ CASES = {
     "top_senders": links.TOP_SENDERS_SQL,
     "top_links": links.TOP_LINKS_SQL,
     "party_attribute_conflicts": parties.PARTY_ATTRIBUTE_CONFLICTS_SQL,
+    "connected_components": graph_algorithms.CONNECTED_COMPONENTS_SQL,
+    "hop_depth_from_heads": graph_algorithms.HOP_DEPTH_FROM_HEADS_SQL,
     "distinct_log_rows": quality.DISTINCT_LOG_ROWS_SQL,
     "repeated_log_rows": quality.REPEATED_LOG_ROWS_SQL,
     "repeated_transactions": quality.REPEATED_TRANSACTIONS_SQL,
