@@ -80,3 +80,14 @@ def test_sheet_shares_written_in_order(spark, scratch):
     back = read_csv(spark, scratch + "/out/pct", "sheet string, key string, pct string").collect()
     assert [tuple(r) for r in back] == [("s/1", "c", "0.5000"), ("s/1", "a", "0.2500"),
                                         ("s/1", "b", "0.2500"), ("t", "z", None)]
+
+
+def test_graph_outputs_refuse_to_overwrite(spark, scratch):
+    # Made-up rows: A ships to B once.
+    log = make_log(spark, [{"src_id": "A", "trg_id": "B"}])
+    paths = writers.GraphPaths.under(os.path.join(scratch, "graph"))
+    writers.write_graph(log, paths)
+    with pytest.raises(Exception):
+        writers.write_graph(log, paths)
+    roles = writers.write_graph(log, paths, mode="overwrite")
+    assert sorted(tuple(r) for r in roles.collect()) == [("down", "x", 1), ("head", "x", 1)]
