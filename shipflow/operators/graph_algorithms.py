@@ -37,13 +37,15 @@ def _undirected_edges(log: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest id in u's closed neighbourhood."""
-    both = edges.select(F.col("child").alias("u"), F.col("parent").alias("v")).unionByName(
-        edges.select(F.col("parent").alias("u"), F.col("child").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    """Link every larger neighbour of u to the smallest id in u's closed neighbourhood.
+
+    That smallest id is u's smallest parent, or u itself where u has none, so
+    only ids with a parent are looked up and edges at a root stay as they are.
+    """
+    up = edges.groupBy(F.col("child").alias("u")).agg(F.min("parent").alias("m"))
     return (
-        edges.join(smallest, edges["parent"] == smallest["u"])
-        .select(F.col("child"), F.col("m").alias("parent"))
+        edges.join(up, edges["parent"] == up["u"], "left")
+        .select("child", F.coalesce("m", "parent").alias("parent"))
         .distinct()
     )
 
@@ -58,26 +60,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no id is both a child and a parent: every piece is a star."""
-    parents = edges.select(F.col("parent").alias("child"))
-    return edges.select("child").join(parents, "child", "left_semi").isEmpty()
+    """True when every child has one parent and no parent is itself a child."""
+    ends = edges.select(F.col("child").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        edges.select("parent", F.lit(0), F.lit(1)))
+    uses = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return uses.filter((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).isEmpty()
+
+
+def star_forest(edges: DataFrame) -> DataFrame:
+    """Distinct edges (child, parent), parent < child, as stars around each component's smallest id.
+
+    Ids may be of any orderable type.  Both star rounds keep connectivity and
+    every edge points from a larger id to a smaller one, so once the edges form
+    stars each star is one component centred on its smallest id.
+    """
+    edges = reliable_checkpoint(edges)
+    for _ in range(MAX_ROUNDS):
+        if _is_star_forest(edges):
+            return edges
+        edges = reliable_checkpoint(_small_star(_large_star(edges)))
+    raise RuntimeError("connected components did not converge")
 
 
 def connected_components(log: DataFrame) -> DataFrame:
     """(id, component, component_size): weakly connected components, direction ignored.
 
     ``component`` is the smallest id (code point order) of the component.
-    Both star rounds keep connectivity and every edge points from a larger id
-    to a smaller one, so once the edges form stars each star is one component
-    centred on its smallest id.
     """
-    edges = reliable_checkpoint(_undirected_edges(log))
-    for _ in range(MAX_ROUNDS):
-        edges = reliable_checkpoint(_small_star(_large_star(edges)))
-        if _is_star_forest(edges):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    edges = star_forest(_undirected_edges(log))
     nodes = id_roles(log).select("id")
     labelled = (
         nodes.join(edges, nodes["id"] == edges["child"], "left")
