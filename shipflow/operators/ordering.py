@@ -16,8 +16,11 @@ from shipflow.session import reliable_checkpoint
 
 
 def group_positions(df: DataFrame, group: list[str], order: list[Column],
-                    name: str = "position") -> DataFrame:
-    """``df`` plus an int column ``name``: the 1-based place of each row in its group."""
+                    name: str = "position", kind: str = "int") -> DataFrame:
+    """``df`` plus a column ``name``: the 1-based place of each row in its group.
+
+    Groups of over two billion rows need ``kind`` "bigint".  Group columns must not be null.
+    """
     keys = [F.col(g) for g in group]
     sliced = (
         df.repartitionByRange(*keys, *order)
@@ -33,6 +36,6 @@ def group_positions(df: DataFrame, group: list[str], order: list[Column],
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (
         sliced.join(slices.select(*group, "_slice", "_first", "_offset"), [*group, "_slice"])
-        .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast(kind))
         .drop("_row", "_slice", "_first", "_offset")
     )
