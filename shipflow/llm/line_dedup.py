@@ -25,6 +25,8 @@ FILTER_BYTES_PER_DOCUMENT = 16
 MAX_FILTER_BYTES = 64 << 20
 SEGMENT = 1 << 16
 PROBES = 4
+#: Keys over which the rows of one repeated line are spread.
+SALTS = 32
 
 
 def line_digests(text: str | None) -> list[bytes]:
@@ -152,7 +154,9 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fal
         .groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
         .filter(F.col("n") >= min_documents).select("key", F.col("first.row_id").alias("first_row"))
     )
-    dropped = lines.join(common, "key")
+    # One line may be in most documents: its rows are dealt out over several keys.
+    salted = common.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dropped = lines.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(SALTS)).cast("int")).join(salted, ["key", "salt"])
     if keep_first:
         dropped = dropped.filter(F.col("row_id") != F.col("first_row"))
     dropped = dropped.groupBy("row_id").agg(F.collect_set("line").alias("dropped"))
