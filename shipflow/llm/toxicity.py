@@ -112,6 +112,21 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     )
 
 
+def _surroundings(sample: DataFrame, candidates: set[str]) -> DataFrame:
+    """Number of different pairs of neighbours that each candidate has in toxic documents."""
+    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = set()
+            for text in frame["text"]:
+                words = ["", *WORD.findall(text.lower()), ""]
+                for before, word, after in zip(words, words[1:], words[2:], strict=False):
+                    found |= {(key, f"{before} {after}") for key in (word, "~" + word[:STEM]) if key in candidates}
+            yield pd.DataFrame(sorted(found), columns=["word", "around"])
+    return (sample.filter((F.col("fold") != CALIBRATION) & (F.col("label") == 1)).select("text")
+            .mapInPandas(pairs, "word string, around string")
+            .groupBy("word").agg(F.count_distinct("around").alias("places")))
+
+
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, prior: float = 2.0,
           significance: float = 3.0, passage_words: int = 20) -> ToxicityModel:
     """Learn word scores from up to ``max_docs`` labelled documents.
@@ -130,9 +145,15 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, prior: flo
     a, b = F.col("toxic") + prior * part, F.col("clean") + prior * (1 - part)
     score = F.log(a) - F.log(b) - math.log(toxic / clean)
     standing_out = (
-        _word_counts(sample).select("word", "clean", score.alias("score"), (score / F.sqrt(1 / a + 1 / b)).alias("z"))
+        _word_counts(sample).select("word", "toxic", score.alias("score"), (score / F.sqrt(1 / a + 1 / b)).alias("z"))
         .filter((F.col("z") >= significance) & (F.col("score") > 1)).toPandas()
     )
+    # Copies of one toxic text make all its words stand out, but always in the same place.
+    places = _surroundings(sample, set(standing_out["word"])).toPandas()
+    standing_out = standing_out.merge(places, on="word")
+    standing_out = standing_out[standing_out["places"] * 2 > standing_out["toxic"]]
+    # Among so many words some stand out by chance, but far less than toxic ones do.
+    standing_out = standing_out[standing_out["score"] * 2 > standing_out["score"].max()]
     if standing_out.empty:
         return ToxicityModel()
     scores = dict(zip(standing_out["word"], standing_out["score"], strict=True))
