@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,18 @@ BLOCK_IDS = 1024
 GROUP_BLOCKS = range_coder.LANES
 #: Id after each document.
 END = 0
-#: Pieces of text whose ids a task remembers.
+#: Pieces of text whose ids a worker process remembers from task to task.
 REMEMBERED = 400_000
+#: Unicode white space, which is less than what Python's own pattern for it takes in.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level tokenizers never join characters across these pieces.
-PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 GROUP = ("file int, part int, doc_ids array<bigint>, n_tokens array<bigint>, "
          "blocks array<struct<n: int, crc32: bigint, data: binary>>")
 
 
+@lru_cache(maxsize=1)
 def tokenizer(definition: str) -> Callable[[str], np.ndarray]:
     """Function from a text to its ids (uint32), for a tokenizer given as JSON.
 
