@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from shipflow.functions.text import _col
 
 
+# Decimal numbers, with outer spaces allowed; not NaN, Infinity, hexadecimal or type suffixes.
+NUMBER_PATTERN = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def to_number(c) -> Column:
     """Parse count text such as '12' or '12.0' as a double; other text fails the job."""
-    c = _col(c)
-    parsed = c.try_cast("double")
+    c = _col(c).cast("string")
+    parsed = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("count is not a number: "), c)),

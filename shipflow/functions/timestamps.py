@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shipflow.functions.text import _col
 
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# As a pattern for the whole text; "$" would also match before a final line break.
+TIMESTAMP_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def _parts(c: Column):
@@ -22,7 +23,7 @@ def _parts(c: Column):
     minute = c.substr(15, 2).try_cast("int")
     second = c.substr(18, 2).try_cast("int")
     valid = (
-        c.rlike(TIMESTAMP_PATTERN)
+        c.rlike(rf"\A{TIMESTAMP_PATTERN}\z")
         & date.isNotNull()
         & (hour < 24) & (minute < 60) & (second < 60)
     )
@@ -62,3 +63,10 @@ def seconds_to_text(secs) -> Column:
                     two(F.floor(rest / 3600)), F.lit(":"),
                     two(F.floor(F.pmod(rest, F.lit(3600)) / 60)), F.lit(":"),
                     two(F.pmod(rest, F.lit(60))))
+
+
+def text_instant(c) -> Column:
+    """``wallclock_seconds`` that also reads 'yyyy/MM/dd HH:mm', strictly."""
+    c = _col(c)
+    short = c.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z")
+    return wallclock_seconds(F.when(short, F.concat(F.translate(c, "/", "-"), F.lit(":00"))).otherwise(c))

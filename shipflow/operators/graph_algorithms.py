@@ -186,6 +186,8 @@ def party_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         )
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {MAX_ROUNDS * rounds_per_check} steps")
     total = x.agg(F.sum("rank")).first()[0]
     return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 

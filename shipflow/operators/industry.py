@@ -1,7 +1,8 @@
 """Filling in blank fine industries from shipping partners and traffic.
 
 Some parties carry '' as ``industry_lv3`` (often with '' as ``industry_lv2``
-too).  A multinomial naive Bayes model, trained on the parties whose fine
+too).  Where another row of the party names its fine industry, that one holds.
+For all others, a multinomial naive Bayes model, trained on the parties whose fine
 industry is known, predicts it from the fine industries of their partners
 (which way the goods flow, weighted by shipments).  Candidates are the fine
 industries seen under the party's own middle industry when that is known,
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.operators.links import graph_links
-from shipflow.operators.parties import graph_nodes
+from shipflow.operators.parties import choose, graph_nodes, party_candidates, versions
+from shipflow.session import reliable_checkpoint
 
 
 def partner_features(log: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -120,19 +122,29 @@ def predict(parties: DataFrame, features: DataFrame, priors, class_features: Dat
 
 
 def infer_blank_industry(log: DataFrame, alpha: float = 1.0, strength: float = 1.0) -> DataFrame:
-    """Parties whose chosen row has '' as fine industry, with a predicted one.
+    """Parties whose chosen row has '' as fine industry, with the one to fill in.
 
-    Columns: id, industry_lv1, industry_lv3 (predicted; NULL when no party of
-    the same coarse industry has a known fine industry), score (the winning
-    log score).
+    Columns: id, industry_lv1, industry_lv3, score.  A fine industry that any
+    row of the party names is taken as it is, with a NULL score; of several, the
+    node rule picks one.  Otherwise it is predicted, with the winning log score,
+    and NULL when no party of the same coarse industry has a known one.
     """
-    nodes = graph_nodes(log)
+    chosen = graph_nodes(log)
+    named = choose(versions(party_candidates(log).filter(F.col("industry_lv3") != "")), ["id"], with_role=True)
+    # Parties with their best row that names a fine industry, or else their chosen row.
+    nodes = reliable_checkpoint(named.unionByName(chosen.join(named, "id", "left_anti")))
     features = partner_features(log, nodes)
     labelled = nodes.filter(F.col("industry_lv3") != "")
     blank = nodes.filter(F.col("industry_lv3") == "").select("id", "industry_lv1", "industry_lv2")
     priors, class_features, class_mass = train(labelled, features, alpha)
     guesses = predict(blank, features, priors, class_features, class_mass, alpha, strength)
-    return blank.join(guesses, "id", "left").select("id", "industry_lv1", "industry_lv3", "score")
+    predicted = blank.join(guesses, "id", "left").select("id", "industry_lv1", "industry_lv3", "score")
+    own = (
+        chosen.filter(F.col("industry_lv3") == "").select("id", "industry_lv1")
+        .join(labelled.select("id", "industry_lv3"), "id")
+        .select("id", "industry_lv1", "industry_lv3", F.lit(None).cast("double").alias("score"))
+    )
+    return own.unionByName(predicted)
 
 
 def fill_blank_industry(log: DataFrame, inferred: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def versions(cands: DataFrame, keys=("id", "role")) -> DataFrame:
     return cands.groupBy(*keys, *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _choose(vers: DataFrame, keys, with_role: bool) -> DataFrame:
+def choose(vers: DataFrame, keys, with_role: bool) -> DataFrame:
+    """The smallest whole attribute row per key; with ``with_role``, sender rows come first."""
     fields = (["role"] if with_role else []) + ATTRIBUTES
     return (
         vers.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
@@ -54,7 +55,7 @@ def _choose(vers: DataFrame, keys, with_role: bool) -> DataFrame:
 def role_parties(log: DataFrame, prefix: str) -> DataFrame:
     """One row per id of one role (``'src'`` or ``'trg'``), smallest attribute tuple wins."""
     cands = log.select(*[blank_if_null(f"{prefix}_{f}").alias(f) for f in PARTY_FIELDS])
-    return _choose(versions(cands, keys=("id",)), ["id"], with_role=False)
+    return choose(versions(cands, keys=("id",)), ["id"], with_role=False)
 
 
 def dedup_senders(log: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def union_parties(log: DataFrame) -> DataFrame:
     A party with both roles appears twice.  Both roles are deduplicated in one
     aggregate over the candidates of a single scan.
     """
-    chosen = _choose(versions(party_candidates(log)), ["role", "id"], with_role=False)
+    chosen = choose(versions(party_candidates(log)), ["role", "id"], with_role=False)
     return chosen.select(
         F.when(F.col("role") == SENDER_ROLE, F.lit("sender")).otherwise(F.lit("receiver")).alias("role"),
         "id", *ATTRIBUTES,
@@ -109,7 +110,7 @@ def party_roles(log: DataFrame) -> DataFrame:
 
 def graph_nodes(log: DataFrame) -> DataFrame:
     """One row per party seen in either role, attributes chosen by the node rule."""
-    return _choose(versions(party_candidates(log)), ["id"], with_role=True)
+    return choose(versions(party_candidates(log)), ["id"], with_role=True)
 
 
 def head_nodes(log: DataFrame) -> DataFrame:

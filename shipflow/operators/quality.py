@@ -99,7 +99,7 @@ EMPTY_FIELD_PROFILE_SQL = " UNION ALL ".join(
 
 def strict_time_sql(c: str) -> str:
     """Reference SQL: a strictly formatted time text as TIMESTAMP, else NULL."""
-    return (f"CASE WHEN regexp_full_match({c}, '{TIMESTAMP_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({c}, '{TIMESTAMP_PATTERN}') "
             f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
 
 

@@ -109,10 +109,12 @@ def approx_distinct_receivers_by_city(log: DataFrame, rsd: float = 0.01) -> Data
 def trial_sample(log: DataFrame, fraction: float = 0.01, seed: int = 20170701) -> DataFrame:
     """A reproducible Bernoulli sample: each row is kept alone with probability ``fraction``.
 
-    Repeated rows are drawn independently.  The same input files, seed and
-    partitioning give the same rows.
+    ``log`` is read from Parquet files.  A row's file name, its place in the
+    file and ``seed`` decide, so repeated rows are drawn independently and the
+    same files give the same rows however they are split into tasks.
     """
-    return log.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return log.filter(F.shiftrightunsigned(drawn, 11) < int(fraction * (1 << 53)))
 
 
 def _strict(c: str) -> str:

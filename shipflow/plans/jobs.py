@@ -1,7 +1,7 @@
 """Jobs over the tables of one data folder, each a function of (spark, root).
 
-``root`` is a folder holding ``shipment_log.parquet``, ``log_lines.parquet``
-and ``count_sheets.parquet``.  Each job reads what it needs and returns a
+``root`` is a folder holding ``shipment_log.parquet``, ``courier_log.parquet``,
+``log_lines.parquet``, ``count_sheets.parquet`` and the trade tables.  Each job reads what it needs and returns a
 lazy DataFrame; jobs with file outputs write them under a fresh folder in the
 session's shared checkpoint folder and return their main table.
 """
@@ -9,12 +9,16 @@ session's shared checkpoint folder and return their main table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shipflow.functions.timestamps import wallclock_seconds
 from shipflow.operators import (
-    counts, graph_algorithms, industry, landing, links, parties, quality, sheets, timeseries,
+    counts, delivery_model, graph_algorithms, history, industry, landing, links, parties, quality, sheets,
+    supply_chains, timeseries,
 )
 from shipflow.plans import writers
-from shipflow.session import fresh_dir
+from shipflow.schema import ATTRIBUTES, LOG_FIELDS
+from shipflow.session import fresh_dir, shared_dir
 from shipflow.sources.csv_files import read_csv
 from shipflow.sources.log_text import land_lines, quarantine_lines
 from shipflow.sources.tables import read_table, shipment_log
@@ -24,6 +28,10 @@ def _log(spark, root):
     return shipment_log(spark, root)
 
 
+def _courier_log(spark, root):
+    return read_table(spark, root, "courier_log").select(*LOG_FIELDS)
+
+
 def _lines(spark, root):
     return read_table(spark, root, "log_lines")
 
@@ -135,8 +143,9 @@ def count_sheet_profile(spark: SparkSession, root: str) -> DataFrame:
 def counts_to_shares(spark: SparkSession, root: str) -> DataFrame:
     """Sorted shares of every sheet, written per sheet with checksums; returns the shares."""
     sheet_table = _sheets(spark, root)
-    writers.write_sheet_shares(sheet_table, fresh_dir(spark, "counts_to_shares"))
-    return sheets.share_of_total(sheet_table).select("sheet", "key", "pct")
+    out = fresh_dir(spark, "counts_to_shares")
+    writers.write_sheet_shares(sheet_table, out)
+    return read_csv(spark, f"{out}/pct", "sheet string, key string, pct string")
 
 
 # The party graph.
@@ -362,3 +371,82 @@ def landing_file_report(spark: SparkSession, root: str) -> DataFrame:
 def landing_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines per days between ship date and landing."""
     return landing.landing_lag_profile(_lines(spark, root))
+
+
+# Supply chains and trading circles.
+def head_down_industry_dist(spark: SparkSession, root: str) -> DataFrame:
+    """Heads and downs per industry, at all three levels."""
+    return supply_chains.end_distribution(_log(spark, root), ["industry_lv1", "industry_lv2", "industry_lv3"])
+
+
+def industry_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Head-relay-down chains of parties per triple of coarse industries."""
+    return supply_chains.industry_chains(_log(spark, root))
+
+
+def party_rank_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """The top ten places of each city by PageRank."""
+    return supply_chains.party_rank_by_city(_log(spark, root))
+
+
+def component_city_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Parties and distinct cities of each separate trading circle of the couriers."""
+    return supply_chains.component_city_spread(_courier_log(spark, root))
+
+
+def trade_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Trade from suppliers to customers as a graph: order lines per pair, with both ends' names and nations."""
+    table = lambda name: read_table(spark, root, name)
+    key = lambda letter, column: F.concat(F.lit(letter), F.coalesce(F.col(column).cast("string"), F.lit("")))
+    lines = (
+        table("lineitem").select("l_orderkey", "l_suppkey")
+        .join(table("orders").select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(table("supplier").select("s_suppkey", "s_name", "s_nationkey"), F.col("l_suppkey") == F.col("s_suppkey"), "left")
+        .join(table("customer").select("c_custkey", "c_name", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"), "left")
+        .select(key("S", "l_suppkey").alias("supplier"), key("C", "o_custkey").alias("customer"),
+                "s_name", "s_nationkey", "c_name", "c_nationkey")
+    )
+    nodes, pairs = parties.graph_from_columns(
+        lines, "supplier", "customer", ["s_name", "s_nationkey"], ["c_name", "c_nationkey"])
+    out = fresh_dir(spark, "trade_graph")
+    # The two attributes given are the first two of a party.
+    nodes = nodes.select("id", *[F.col(a).alias(b) for a, b in zip(ATTRIBUTES, ("name", "nationkey"), strict=False)])
+    writers.write_column_graph(nodes, pairs, out)
+    nodes, pairs = spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/links")
+    end = lambda side: nodes.select(*[F.col(c).alias(f"{side}_{c}") for c in nodes.columns])
+    return pairs.join(end("src"), "src_id").join(end("trg"), "trg_id").select(
+        "src_id", "src_name", "src_nationkey", "trg_id", "trg_name", "trg_nationkey", "count")
+
+
+# Couriers over time.
+def party_city_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated stays of every courier client in a city."""
+    return history.party_city_history(_courier_log(spark, root))
+
+
+def sender_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many new courier clients send again in later months."""
+    return history.sender_retention(_courier_log(spark, root))
+
+
+def estimate_delivery_times(spark: SparkSession, root: str, since: str = "2017-12-01 00:00:00") -> DataFrame:
+    """Estimated transit hours of shipments sent from ``since`` on, learnt from earlier deliveries.
+
+    The model is stored, with its error on shipments whose delivery is known.
+    """
+    out = fresh_dir(spark, "estimate_delivery_times")
+    shared_dir(spark)
+    rows = delivery_model.shipments(_courier_log(spark, root)).checkpoint()
+    start = wallclock_seconds(F.lit(since))
+    model = delivery_model.learn(rows.filter(F.col("arrived") < start))
+    model.write(f"{out}/model")
+    estimated = delivery_model.estimate(
+        rows.filter(F.col("sent") >= start), delivery_model.DeliveryModel.read(spark, f"{out}/model"))
+    delivery_model.mean_absolute_error(estimated).write.parquet(f"{out}/error")
+    return estimated.select("transc_id", "est_hours")
+
+
+def shipment_star(spark: SparkSession, root: str) -> DataFrame:
+    """The log as typed warehouse tables; returns the shipments."""
+    stored = writers.write_shipment_star(_log(spark, root), fresh_dir(spark, "shipment_star"))
+    return stored.select("transc_id", "src_id", "trg_id", "shipped_at", "delivered_at", "ship_month", "item_info")

@@ -14,15 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipflow.functions.shares import share_text, to_number
+from shipflow.functions.text import blank_if_null
+from shipflow.functions.timestamps import text_instant
 from shipflow.operators.counts import traffic_profile
 from shipflow.operators.links import city_distribution, graph_links
-from shipflow.operators.parties import party_roles
+from shipflow.operators.parties import graph_nodes, party_roles
 from shipflow.operators.quality import distinct_log_rows
 from shipflow.operators.sheets import share_of_total, share_order
 from shipflow.schema import PARTY_FIELDS, TRAFFIC_DIMENSIONS
 from shipflow.session import reliable_checkpoint
 from shipflow.sources.csv_files import read_count_file, write_csv
-from shipflow.sources.log_text import land_lines, quarantine_lines
+from shipflow.sources.log_text import land_lines, log_file_lines, quarantine_lines
 
 
 @dataclass
@@ -99,24 +102,26 @@ def counts_file_to_shares(spark: SparkSession, counts_path: str, key: str, out_p
                           mode: str = "errorifexists") -> float | None:
     """Turn one count file (key, count) into its sorted share file; return the checksum.
 
-    The file is read with the CSV reader, so quoted keys keep their commas.
+    The file is read with the CSV reader, so quoted keys keep commas and line
+    breaks.  Its total is one number, which every row takes without a join.
     """
-    counts = read_count_file(spark, counts_path, key)
-    sheets = counts.select(F.lit("").alias("sheet"), F.col(key).alias("key"), "count")
-    shares = reliable_checkpoint(share_of_total(sheets))
-    ordered = shares.select(F.col("key").alias(key), "pct").orderBy(*share_order(key))
+    counts = read_count_file(spark, counts_path, key).select(
+        blank_if_null(key).alias(key), to_number("count").alias("count"))
+    total = counts.agg(F.sum("count")).scalar()
+    shares = reliable_checkpoint(counts.select(key, share_text("count", total).alias("pct")))
+    ordered = shares.orderBy(*share_order(key))
     write_csv(ordered, out_path, mode)
     return shares.agg(F.sum(F.col("pct").cast("decimal(10,4)")).cast("double")).first()[0]
 
 
 def write_landing(lines: DataFrame, landed_path: str, quarantine_path: str,
-                  mode: str = "errorifexists") -> DataFrame:
+                  mode: str = "errorifexists", sep: str = "\t") -> DataFrame:
     """Land raw lines: valid ones as a 24-field Parquet table, the rest to quarantine.
 
     A bad line never fails the job.  Returns the landed table as read back.
     """
-    land_lines(lines).write.mode(mode).parquet(landed_path)
-    quarantine_lines(lines).write.mode(mode).parquet(quarantine_path)
+    land_lines(lines, sep=sep).write.mode(mode).parquet(landed_path)
+    quarantine_lines(lines, sep=sep).write.mode(mode).parquet(quarantine_path)
     return lines.sparkSession.read.parquet(landed_path)
 
 
@@ -124,3 +129,43 @@ def write_distinct_log(log: DataFrame, path: str, mode: str = "errorifexists") -
     """Write the log with one copy of each exactly repeated row; return it as read back."""
     distinct_log_rows(log).write.mode(mode).parquet(path)
     return log.sparkSession.read.parquet(path)
+
+
+STAR_SCHEMA = ("transc_id string, src_id string, trg_id string, shipped_at timestamp, delivered_at timestamp, "
+               "item_info string, ship_month string")
+
+
+def write_shipment_star(log: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Write typed tables under ``out_dir``: ``shipments`` by month, ``parties``, and ``unread_times``.
+
+    Of exactly repeated rows one stays.  Times that cannot be read are NULL in
+    ``shipments``; rows whose ship time is among them are also listed as stored
+    in ``unread_times``.  Returns the shipments as read back.
+    """
+    spark, out = log.sparkSession, out_dir.rstrip("/")
+    rows = reliable_checkpoint(distinct_log_rows(log))
+    shipped = text_instant("ship_timestamp")
+    shipments = rows.select(
+        "transc_id", "src_id", "trg_id", F.timestamp_seconds(shipped).alias("shipped_at"),
+        F.timestamp_seconds(text_instant("deliver_timestamp")).alias("delivered_at"), "item_info",
+        F.date_format(F.date_from_unix_date(F.floor(shipped / 86400).cast("int")), "yyyy-MM").alias("ship_month"))
+    # One month's rows go to as few files as their size allows.
+    shipments.hint("rebalance", F.col("ship_month")).write.mode(mode).partitionBy("ship_month").parquet(f"{out}/shipments")
+    graph_nodes(rows).write.mode(mode).parquet(f"{out}/parties")
+    rows.filter(shipped.isNull()).write.mode(mode).parquet(f"{out}/unread_times")
+    return spark.read.schema(STAR_SCHEMA).parquet(f"{out}/shipments")
+
+
+def write_column_graph(nodes: DataFrame, links: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the nodes and links of any graph as Parquet under ``out_dir``."""
+    nodes.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/nodes")
+    links.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/links")
+
+
+def land_log_files(spark: SparkSession, folder: str, out_dir: str, sep: str = "\t") -> DataFrame:
+    """Land the text log files below ``folder`` as ``out_dir``/landed and ``out_dir``/quarantine.
+
+    Returns the landed rows as read back: the file's name, then the 24 fields.
+    """
+    out = out_dir.rstrip("/")
+    return write_landing(log_file_lines(spark.read, folder), f"{out}/landed", f"{out}/quarantine", sep=sep)

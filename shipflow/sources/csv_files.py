@@ -36,7 +36,8 @@ _NULL_MARKER = "\u0000null\u0000"
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by ``write_csv`` with the given schema."""
     return (
-        spark.read.options(**_OPTIONS).option("nullValue", _NULL_MARKER)
+        # Quoted values may hold line breaks.
+        spark.read.options(**_OPTIONS).option("multiLine", "true").option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST").schema(schema).csv(path)
     )
 

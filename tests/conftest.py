@@ -1,20 +1,12 @@
-"""Shared fixtures: a local Spark session and the test data folders."""
+"""Shared fixtures: a local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from shipflow.schema import LOG_FIELDS
-
-
-def data_dir(name: str) -> str:
-    """Folder ``name`` (sf0.001, sf0.01, sf0.1, odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,9 +28,3 @@ def spark():
 def scratch():
     """A new empty folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="shipflow-test-")
-
-
-def make_log(spark, rows):
-    """A shipment log DataFrame from dicts; missing fields are 'x'."""
-    full = [tuple(r.get(f, "x") for f in LOG_FIELDS) for r in rows]
-    return spark.createDataFrame(full, ", ".join(f"{f} string" for f in LOG_FIELDS))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, make_log
+from log_samples import data_dir, make_log
 from shipflow.operators import industry, timeseries
 from shipflow.sources.tables import shipment_log
 

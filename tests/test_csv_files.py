@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import make_log
+from log_samples import make_log
 from shipflow.plans import writers
 from shipflow.sources.csv_files import read_count_file, read_csv, write_csv
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_log
+from log_samples import make_log
 from shipflow.operators import counts, links, parties, sheets
 
 # Invented shipments; unnamed fields are 'x' and the last row's item_info is ''.

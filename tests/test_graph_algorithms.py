@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from conftest import data_dir, make_log
+from log_samples import data_dir, make_log
 from shipflow.operators import graph_algorithms as ga
 from shipflow.sources.tables import shipment_log
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_log
+from log_samples import make_log
 from shipflow.operators import links, parties
 
 

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from log_samples import data_dir
 from shipflow.operators import counts, links, parties, quality, sheets, timeseries
 from shipflow.plans import jobs
 

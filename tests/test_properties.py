@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import make_log
+from log_samples import make_log
 from shipflow.operators import counts, links, parties
 
 ids = st.sampled_from(["", "a", "A", " a", "b", "c", "d", "日"])

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from log_samples import data_dir
 from reference import assert_same, duck
 from shipflow.operators import (
     counts, graph_algorithms, landing, links, parties, quality, sheets, timeseries,
