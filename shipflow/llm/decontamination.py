@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow.llm.bloom import build
-from shipflow.llm.staging import packed, stage_rows
+from shipflow.llm.staging import packed, stage, without_rows
 from shipflow.llm.url_filters import lower_ascii
 from shipflow.session import reliable_checkpoint
 from shipflow.sources.tables import read_table
@@ -43,7 +43,7 @@ def _shingles(of: str, length: int) -> Column:
 
 
 def _with_occurrences(docs: DataFrame, items: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
-    """``docs`` (text and any others) written with row_id, n_words; and its (row_id, start, end, window)."""
+    """``docs`` (row_id, text and others) written with n_words, not text; and its (row_id, start, end, window)."""
     windows = reliable_checkpoint(item_windows(items, window_words).select("window").distinct())
     parts = reliable_checkpoint(windows.select(
         "window", F.least(F.size("window"), F.lit(SHINGLE_WORDS)).alias("length")).select(
@@ -68,7 +68,7 @@ def _with_occurrences(docs: DataFrame, items: DataFrame, window_words: int) -> t
     found = F.flatten(F.array(*[in_reach(n) for n in lengths])) if lengths else F.array().cast(
         "array<struct<pos: int, shingle: bigint, from: int, near: array<string>>>")
     scanned = docs.select("*", words(F.col("text")).alias("words"))
-    scanned = stage_rows(scanned.select(
+    scanned = stage(scanned.select(
         *[c for c in docs.columns if c != "text"], F.size("words").cast("bigint").alias("n_words"), found.alias("found")),
         "shingles")
 
@@ -107,7 +107,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     ``item_ids`` are the ids, as text and in order, of items with one.  Null and
     empty texts have no words; items without an id count only in ``n_hit``.
     """
-    rows, occurrences = _with_occurrences(docs.select("doc_id", "text"), items, window_words)
+    rows, occurrences = _with_occurrences(packed(docs, "doc_id", "text").drop("row"), items, window_words)
     occurrences = reliable_checkpoint(occurrences)
     hit = occurrences.groupBy("row_id").agg(_covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"))
     owners = (
@@ -123,8 +123,9 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """``docs`` without the documents in which any window of an item occurs."""
-    rows, occurrences = _with_occurrences(packed(docs, "text"), items, window_words)
-    return rows.join(occurrences.select("row_id").distinct(), "row_id", "left_anti").select("row.*")
+    rows = packed(docs, "text")
+    _, occurrences = _with_occurrences(rows.drop("row"), items, window_words)
+    return without_rows(rows, occurrences).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

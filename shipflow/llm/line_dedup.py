@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.staging import packed, stage_rows
+from shipflow.llm.staging import packed, stage
 from shipflow.sources.tables import read_table
 
 #: Size of each filter per document, up to a largest size; a fuller filter only makes more suspects.
@@ -146,8 +146,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fal
         return pd.Series([left(t or "", d) for t, d in zip(texts, dropped, strict=True)], dtype=object)
 
     rows = packed(docs, "doc_id", "text")
-    rows = stage_rows(rows.select("row", "doc_id", suspects("text").alias("suspects")), "lines")
-    lines = rows.select("row_id", "doc_id", F.explode("suspects").alias("s")).select("row_id", "doc_id", "s.*")
+    marked = stage(rows.select("row_id", "doc_id", suspects("text").alias("suspects")), "lines")
+    lines = marked.select("row_id", "doc_id", F.explode("suspects").alias("s")).select("row_id", "doc_id", "s.*")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
     common = (
         lines.groupBy("key", "row_id").agg(F.min(place).alias("place"))

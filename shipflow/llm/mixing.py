@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.staging import packed, stage_rows
+from shipflow.llm.staging import packed, stage
 from shipflow.operators.ordering import group_positions
 from shipflow.sources.tables import read_table
 
@@ -49,14 +49,14 @@ def shares(sizes: np.ndarray, weights: np.ndarray, volume: float, most: float) -
 
 def copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = 1.5, most: float = 2.0,
            seed: int = 0) -> DataFrame:
-    """``docs`` (source, size, doc_id and others) with source_size, target and copies.
+    """``docs`` (row_id, doc_id, source, size) with source_size, target and copies.
 
     The mix takes ``volume`` times all sizes.  Null is a source of its own,
     after the others.  One row per source reaches the driver, as does the list
     of weights.  The same rows and seed always give the same copies; rows
     without words get the copies that their place gives them.
     """
-    docs = stage_rows(docs.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))), "sized")
+    docs = stage(docs.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))), "sized")
     sources = docs.groupBy("source", "source_key").agg(F.sum("size").alias("source_size")).toPandas()
     if sources.empty:
         return docs.select("*", F.lit(0).cast("bigint").alias("source_size"), F.lit(0.0).alias("target"),
@@ -78,13 +78,15 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mix takes it; options as for ``copies``."""
-    rows = packed(docs, "source", "doc_id").withColumn("size", word_count(F.col("row.text")))
-    taken = copies(rows, **options).filter("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    rows = packed(docs, "source", "doc_id")
+    sized = rows.select("row_id", "doc_id", "source", word_count(F.col("row.text")).alias("size"))
+    taken = copies(sized, **options).filter("copies > 0").select("row_id", F.col("copies").cast("int").alias("copies"))
+    return (rows.select("row_id", "row").join(taken, "row_id")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, and how many of them a weighted mix of all sources takes."""
-    docs = read_table(spark, root, "documents")
-    mixed = copies(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")))
+    docs = packed(read_table(spark, root, "documents"), "doc_id", "source", "text")
+    mixed = copies(docs.select("row_id", "doc_id", "source", word_count(docs["text"]).alias("size")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

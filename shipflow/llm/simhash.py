@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.staging import packed, stage, stage_rows
+from shipflow.llm.staging import packed, stage, stage_rows, without_rows
 from shipflow.operators.graph_algorithms import star_forest
 from shipflow.sources.tables import read_table
 
@@ -195,12 +195,12 @@ def components(marked: DataFrame, max_bits: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the smallest doc_id, once."""
     rows = packed(docs, "doc_id", "text")
-    marked = stage_rows(rows.select("row", "doc_id", fingerprints(rows["text"], shingle_words).alias("fp")), "simhash")
-    grouped = marked.select("row_id", "doc_id", "fp").join(components(marked, max_bits), "fp")
-    # Null ids come last; among rows with the smallest id the first written stays.
+    marked = stage(rows.select("row_id", "doc_id", fingerprints(rows["text"], shingle_words).alias("fp")), "simhash")
+    grouped = marked.join(components(marked, max_bits), "fp")
+    # Null ids come last; among rows with the smallest id the first by place stays.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
     firsts = grouped.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row_id").alias("row_id"))
-    return marked.join(firsts, "row_id", "left_semi").select("row.*")
+    return without_rows(rows, marked.join(firsts, "row_id", "left_anti")).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

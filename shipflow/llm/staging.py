@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.session import fresh_dir
 
+#: Row ids, of some 16 bytes each, that may be sent to every executor.
+BROADCAST_ROWS = 500_000
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
@@ -25,10 +29,28 @@ def stage_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def packed(docs: DataFrame, *columns: str) -> DataFrame:
-    """The named columns beside ``row``, a struct of all columns of ``docs``.
+    """``row_id``, the named columns, and ``row``: a struct of all columns of ``docs``.
 
     Operators that return whole documents carry them in ``row``, where no
-    column name can clash with one of their own.
+    column name can clash with one of their own.  ``row_id`` is a row's place in
+    its file, which every scan gives again, so texts need not be written to
+    look a row up later.  Rows that come from elsewhere are written first.
+    """
+    def select(rows: DataFrame) -> DataFrame:
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+        return rows.select(place.alias("row_id"), *[rows[c] for c in columns],
+                           F.struct(*[rows[f"`{c}`"] for c in rows.columns]).alias("row"))
+    try:
+        return select(docs)
+    except AnalysisException:
+        return select(stage(docs, "rows"))
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` but those whose ``row_id`` is in ``dropped``.
+
+    Up to BROADCAST_ROWS ids go to all executors, so the texts stay where they
+    are; more ids are joined by shuffling both sides.
     """
-    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                       *[docs[c] for c in columns])
+    dropped = stage(dropped.select("row_id").distinct(), "dropped")
+    return rows.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_ROWS else dropped, "row_id", "left_anti")
