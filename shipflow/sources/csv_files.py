@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by ``write_csv`` with the given schema."""
     return (
         # Quoted values may hold line breaks.
-        spark.read.options(**_OPTIONS).option("multiLine", "true").option("nullValue", _NULL_MARKER)
+        spark.read.options(**_OPTIONS).option("multiLine", "true").option("lineSep", "\n").option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST").schema(schema).csv(path)
     )
 
