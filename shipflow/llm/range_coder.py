@@ -26,7 +26,7 @@ _ONES, _LOW, _SPREAD = U(0x0101010101010101), U(0x00FF00FF00FF00FF), U(0x0001000
 _STEP, _LIMIT = U(6), U(70)
 _DIGIT = U(1 << 32)
 #: Blocks that advance together.
-LANES = 4096
+LANES = 2048
 
 
 class _Model:
@@ -99,7 +99,9 @@ def _encode(blocks: list[np.ndarray]) -> list[bytes]:
     for row, i in zip(ids, order, strict=True):
         row[:len(blocks[i])] = blocks[i]
     ids = np.ascontiguousarray(ids.T)
-    kinds = (np.searchsorted(CLASS_START, ids.ravel(), side="right") - 1).reshape(ids.shape).astype(np.int8)
+    kinds = np.zeros(ids.shape, np.int8)
+    for start in CLASS_START[1:]:
+        kinds += ids >= start
     n = len(blocks)
     digits = np.zeros((n, steps + 2), np.uint32)
     used = np.zeros(n, np.int64)

@@ -32,7 +32,7 @@ GROUP_BLOCKS = range_coder.LANES
 #: Id after each document.
 END = 0
 #: Pieces of text whose ids a worker process remembers from task to task.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Unicode white space, which is less than what Python's own pattern for it takes in.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level tokenizers never join characters across these pieces.
@@ -125,13 +125,14 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, (ids, block) in enumerate(zip(found, group["blocks"], strict=True)):
                 if zlib.crc32(ids.astype("<u4").tobytes()) != block["crc32"]:
                     raise ValueError(f"file {group['file']}, part {group['part']}, block {i} is damaged")
-            ids = pa.array(np.concatenate(found))
+            ids = np.concatenate(found)
+            del found
             ends = np.cumsum([0, *group["n_tokens"]]).astype(np.int32)
             n = len(group["doc_ids"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([group["file"]] * n, pa.int32()), pa.array([group["part"]] * n, pa.int32()),
                  pa.array(group["doc_ids"], pa.int64()), pa.array(ends[:-1], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), ids.cast(pa.int64()))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
                 ["file", "part", "doc_id", "first", "ids"])
 
 
@@ -141,8 +142,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``first`` counts the token ids before the document in its part.  A block
     that does not match its checksum is an error.
     """
+    def wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(batches):
+            yield batch.set_column(4, "ids", batch.column("ids").cast(pa.list_(pa.int64())))
+
     return spark.read.schema(GROUP).parquet(path).mapInArrow(
-        _decoded, "file int, part int, doc_id bigint, first bigint, ids array<bigint>")
+        wide, "file int, part int, doc_id bigint, first bigint, ids array<bigint>")
 
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
@@ -154,7 +159,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _decoded(batches):
             lists = batch.column("ids")
-            data, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+            data, ends = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
             crcs = [zlib.crc32(data[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], pa.array(np.diff(ends), pa.int64()), pa.array(crcs, pa.int64())],
