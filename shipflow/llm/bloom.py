@@ -24,9 +24,8 @@ class BloomFilter:
         bits, table = 64 * len(self.words), F.lit(self.words)
         tests = []
         for at in _positions(key, self.probes, bits, self.seed):
-            word = F.get(table, F.shiftrightunsigned(at, 6).cast("int"))
-            # shiftright takes its distance modulo 64, which is the bit within the word.
-            tests.append(F.expr("1L") == F.call_function("shiftrightunsigned", word, at.bitwiseAND(63).cast("int")).bitwiseAND(1))
+            word, bit = F.get(table, F.shiftrightunsigned(at, 6).cast("int")), at.bitwiseAND(63).cast("int")
+            tests.append(F.call_function("shiftrightunsigned", word, bit).bitwiseAND(1) == 1)
         return reduce(Column.__and__, tests)
 
 
