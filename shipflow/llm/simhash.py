@@ -96,7 +96,7 @@ def close_pairs(keys: np.ndarray, starts: np.ndarray, max_bits: int) -> Iterator
         work.append((bit - 1, below[:, keep]))
 
 
-def _stars(n: int, links: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def as_stars(n: int, links: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The same connections among n items with one link for each item but the first of its piece."""
     a, b = (np.concatenate(x) for x in zip(*links, strict=True))
     label = np.arange(n)
@@ -127,11 +127,11 @@ def _join_tries(max_bits: int):
             links.append((a, b))
             waiting += len(a)
             if waiting > FRONTIER:
-                links = [_stars(len(keys), links)]
+                links = [as_stars(len(keys), links)]
                 waiting = 0
         if not links:
             return
-        child, parent = _stars(len(keys), links)
+        child, parent = as_stars(len(keys), links)
         s = shift.astype(np.uint64)
         whole = np.where(s == 0, keys, (keys >> s) | (keys << (np.uint64(64) - s) % np.uint64(64))).view(np.int64)
         a, b = whole[child], whole[parent]

@@ -18,10 +18,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow.llm.labelled import fold, labelled_sample
+from shipflow.llm.simhash import as_stars
 from shipflow.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -29,6 +31,9 @@ WORD = re.compile(r"[^\W_]+")
 STEM = 4
 #: Fold of the labelled documents that calibrates instead of scoring words.
 CALIBRATION = 4
+#: Odd factors that each give another order of the same hashes, and how many of them near copies are looked up by.
+MIXERS = np.random.default_rng(0).integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BAND = 4
 
 
 @dataclass
@@ -93,40 +98,58 @@ def maximal_segments(hits: list[tuple[int, float]], neutral: float) -> list[tupl
     return [(a, b, right - left) for a, b, left, right, _ in kept]
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """Words and stems that stand out: documents of each kind that hold them."""
+def sketch(text: str) -> np.ndarray:
+    """MinHash values of a text's word pairs; two texts agree in about the share of pairs they have in common."""
+    words = ["", *WORD.findall(text.lower()), ""]
+    pairs = {f"{a} {b}" for a, b in zip(words, words[1:], strict=False)}
+    hashes = np.array([xxhash.xxh64_intdigest(p) for p in pairs], np.uint64)
+    return np.array([(hashes * m >> np.uint64(32)).min() for m in MIXERS], np.uint32)
+
+
+def near_copies(sketches: np.ndarray) -> np.ndarray:
+    """For each sketch, the number of the first one of its group of near copies."""
+    links = []
+    for at in range(0, len(MIXERS), BAND):
+        _, first, same = np.unique(sketches[:, at:at + BAND], axis=0, return_index=True, return_inverse=True)
+        other = first[same.reshape(-1)]
+        near = np.flatnonzero((sketches == sketches[other]).mean(axis=1) >= 0.5)
+        links.append((near, other[near]))
+    group = np.arange(len(sketches))
+    child, parent = as_stars(len(sketches), links)
+    group[child] = parent
+    return group
+
+
+def _copy_groups(sample: DataFrame) -> pd.DataFrame:
+    """(digest, label, origin) of every text to learn from; near copies have the same origin."""
+    def sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[["digest", "label"]].assign(sketch=[sketch(t).tobytes() for t in frame["text"]])
+    seen = (sample.select("text", "label", F.xxhash64("text").alias("digest"))
+            .mapInPandas(sketched, "digest bigint, label int, sketch binary").toPandas().sort_values("digest", ignore_index=True))
+    sketches = np.frombuffer(b"".join(seen["sketch"]), np.uint32).reshape(-1, len(MIXERS))
+    return seen[["digest", "label"]].assign(origin=seen["digest"].to_numpy()[near_copies(sketches)])
+
+
+def _word_counts(sample: DataFrame, origins: dict[int, int]) -> DataFrame:
+    """Words and stems, and how many texts of each kind hold them; near copies count as one text."""
     def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found, toxic = [], []
-            for text, label in zip(frame["text"], frame["label"], strict=True):
+            found, toxic, origin = [], [], []
+            for text, label, digest in zip(frame["text"], frame["label"], frame["digest"], strict=True):
                 own = set(WORD.findall(text.lower()))
                 own |= {"~" + w[:STEM] for w in own if len(w) >= STEM}
                 found += own
                 toxic += [int(label)] * len(own)
-            yield pd.DataFrame({"word": found, "toxic": toxic})
+                origin += [origins.get(digest, digest)] * len(own)
+            yield pd.DataFrame({"word": found, "toxic": toxic, "origin": origin})
     return (
-        sample.filter(F.col("fold") != CALIBRATION).select("text", "label")
-        .mapInPandas(words, "word string, toxic int")
+        sample.select("text", "label", F.xxhash64("text").alias("digest"))
+        .mapInPandas(words, "word string, toxic int, origin bigint").distinct()
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .filter("toxic >= 3")
     )
 
 
-def _surroundings(sample: DataFrame, candidates: set[str]) -> DataFrame:
-    """Number of different pairs of neighbours that each candidate has in toxic documents."""
-    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = set()
-            for text in frame["text"]:
-                words = ["", *WORD.findall(text.lower()), ""]
-                for before, word, after in zip(words, words[1:], words[2:], strict=False):
-                    found |= {(key, f"{before} {after}") for key in (word, "~" + word[:STEM]) if key in candidates}
-            yield pd.DataFrame(sorted(found), columns=["word", "around"])
-    return (sample.filter((F.col("fold") != CALIBRATION) & (F.col("label") == 1)).select("text")
-            .mapInPandas(pairs, "word string, around string")
-            .groupBy("word").agg(F.count_distinct("around").alias("places")))
-
-
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, prior: float = 2.0,
           significance: float = 3.0, passage_words: int = 20) -> ToxicityModel:
     """Learn word scores from up to ``max_docs`` labelled documents.
@@ -136,22 +159,21 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, prior: flo
     other words that cancel one typical toxic word.
     """
     sample = labelled_sample(docs, labels, "toxic", max_docs)
-    sizes = {(r["label"], r["calibrates"]): r["n"] for r in sample.groupBy(
-        "label", (F.col("fold") == CALIBRATION).alias("calibrates")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, clean = sizes.get((1, False), 0), sizes.get((0, False), 0)
+    learnt = sample.filter(F.col("fold") != CALIBRATION)
+    groups = _copy_groups(learnt)
+    kinds = groups.drop_duplicates(["label", "origin"])["label"]
+    toxic, clean = int((kinds == 1).sum()), int((kinds == 0).sum())
     if not toxic or not clean:
         return ToxicityModel()
     part = toxic / (toxic + clean)
+    copies = groups[groups["digest"] != groups["origin"]]
     a, b = F.col("toxic") + prior * part, F.col("clean") + prior * (1 - part)
     score = F.log(a) - F.log(b) - math.log(toxic / clean)
     standing_out = (
-        _word_counts(sample).select("word", "toxic", score.alias("score"), (score / F.sqrt(1 / a + 1 / b)).alias("z"))
+        _word_counts(learnt, dict(zip(copies["digest"], copies["origin"], strict=True)))
+        .filter("toxic >= 3").select("word", score.alias("score"), (score / F.sqrt(1 / a + 1 / b)).alias("z"))
         .filter((F.col("z") >= significance) & (F.col("score") > 1)).toPandas()
     )
-    # Copies of one toxic text make all its words stand out, but always in the same place.
-    places = _surroundings(sample, set(standing_out["word"])).toPandas()
-    standing_out = standing_out.merge(places, on="word")
-    standing_out = standing_out[standing_out["places"] * 2 > standing_out["toxic"]]
     # Among so many words some stand out by chance, but far less than toxic ones do.
     standing_out = standing_out[standing_out["score"] * 2 > standing_out["score"].max()]
     if standing_out.empty:

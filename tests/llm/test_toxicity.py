@@ -61,3 +61,13 @@ def test_without_labels_nothing_is_toxic(spark, labelled):
     model = train(docs, labels.limit(0))
     assert model == ToxicityModel() and model.score("blargface") == 0
     assert train(docs.limit(0), labels) == ToxicityModel()
+
+
+def test_near_copies_count_as_one_text(spark):
+    """A made-up insult in many near copies of one text and in some unrelated ones."""
+    copied = [*words(1, 30).split(), "blargface", *words(2, 30).split()]
+    copies = [" ".join([*copied[:i % 60], words(i, 1), *copied[i % 60:]]) for i in range(100)]
+    unrelated = [f"{words(i, 15)} blargface {words(i + 1, 15)}" for i in range(100, 130)]
+    docs = documents(spark, copies + unrelated + [words(i, 30) for i in range(1000, 1600)])
+    model = train(docs, spark.createDataFrame([(i + 1, int(i < 130)) for i in range(730)], "doc_id bigint, toxic int"))
+    assert set(model.weights) & set(copied) == {"blargface"}
