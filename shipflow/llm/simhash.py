@@ -183,13 +183,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def components(marked: DataFrame, max_bits: int) -> DataFrame:
-    """(fp, component_id) per distinct fingerprint of ``marked`` (doc_id, fp)."""
+    """(fp, component_id, centre) per distinct fingerprint of ``marked`` (doc_id, fp).
+
+    ``centre`` is one fingerprint of the component.  It tells components apart
+    where ids are null or stand for several texts.
+    """
     distinct = stage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     stars = star_forest(links_between(distinct.select("fp"), max_bits))
     labelled = (distinct.join(stars, distinct["fp"] == stars["child"], "left")
                 .select("fp", "first_id", F.coalesce("parent", "fp").alias("centre")))
     smallest = labelled.groupBy("centre").agg(F.min("first_id").alias("component_id"))
-    return labelled.join(smallest, "centre").select("fp", "component_id")
+    return labelled.join(smallest, "centre").select("fp", "component_id", "centre")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -199,7 +203,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     grouped = marked.join(components(marked, max_bits), "fp")
     # Null ids come last; among rows with the smallest id the first by place stays.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
-    firsts = grouped.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row_id").alias("row_id"))
+    firsts = grouped.groupBy("centre").agg(F.min(order).alias("first")).select(F.col("first.row_id").alias("row_id"))
     return without_rows(rows, marked.join(firsts, "row_id", "left_anti")).select("row.*")
 
 

@@ -49,3 +49,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter({r.component_id: 1 for r in groups})
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    """Null ids, and one id for several texts."""
+    texts = [words(i, 100) for i in range(6)]
+    docs = spark.createDataFrame([*zip([None, None, None, 7, 7, 8], texts, strict=True), (None, texts[0])], "doc_id bigint, text string")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(texts)
