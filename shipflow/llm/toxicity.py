@@ -15,6 +15,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shipflow.llm.labelled import fold, labelled_sample
 from shipflow.llm.simhash import as_stars
+from shipflow.llm.staging import stage
 from shipflow.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -155,8 +157,10 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, prior: flo
     """Learn word scores from up to ``max_docs`` labelled documents.
 
     ``prior`` is the weight of the Dirichlet prior per word, ``significance``
-    the z-score from which a word counts, and ``passage_words`` the number of
-    other words that cancel one typical toxic word.
+    the z-score from which a word would count if it were the only one tested, and
+    ``passage_words`` the number of other words that cancel one typical toxic
+    word.  A word that counts is also over e times likelier in toxic texts, as
+    longer texts alone make many common words a little likelier.
     """
     sample = labelled_sample(docs, labels, "toxic", max_docs)
     learnt = sample.filter(F.col("fold") != CALIBRATION)
@@ -167,21 +171,23 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, prior: flo
         return ToxicityModel()
     part = toxic / (toxic + clean)
     copies = groups[groups["digest"] != groups["origin"]]
+    counts = stage(_word_counts(learnt, dict(zip(copies["digest"], copies["origin"], strict=True))), "words")
+    # Among so many words some stand out by chance; all together may do so as rarely as one alone.
+    normal = NormalDist()
+    least = -normal.inv_cdf(normal.cdf(-significance) / max(counts.count(), 1))
     a, b = F.col("toxic") + prior * part, F.col("clean") + prior * (1 - part)
     score = F.log(a) - F.log(b) - math.log(toxic / clean)
-    standing_out = (
-        _word_counts(learnt, dict(zip(copies["digest"], copies["origin"], strict=True)))
-        .filter("toxic >= 3").select("word", score.alias("score"), (score / F.sqrt(1 / a + 1 / b)).alias("z"))
-        .filter((F.col("z") >= significance) & (F.col("score") > 1)).toPandas()
-    )
-    # Among so many words some stand out by chance, but far less than toxic ones do.
-    standing_out = standing_out[standing_out["score"] * 2 > standing_out["score"].max()]
+    found = F.col("toxic") + F.col("clean")
+    surplus = (F.coalesce(F.col("toxic") * F.log(F.col("toxic") / (found * part)), F.lit(0.0))
+               + F.coalesce(F.col("clean") * F.log(F.col("clean") / (found * (1 - part))), F.lit(0.0)))
+    standing_out = (counts.select("word", "toxic", score.alias("score"), F.sqrt(F.greatest(2 * surplus, F.lit(0.0))).alias("z"))
+                    .filter((F.col("z") >= least) & (F.col("score") > 1)).toPandas())
     if standing_out.empty:
         return ToxicityModel()
     scores = dict(zip(standing_out["word"], standing_out["score"], strict=True))
     model = ToxicityModel({w: s for w, s in scores.items() if w[0] != "~"},
                           {w[1:]: s for w, s in scores.items() if w[0] == "~"})
-    model.neutral = -float(standing_out["score"].max()) / passage_words
+    model.neutral = -float(np.average(standing_out["score"], weights=standing_out["toxic"])) / passage_words
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -71,3 +71,12 @@ def test_near_copies_count_as_one_text(spark):
     docs = documents(spark, copies + unrelated + [words(i, 30) for i in range(1000, 1600)])
     model = train(docs, spark.createDataFrame([(i + 1, int(i < 130)) for i in range(730)], "doc_id bigint, toxic int"))
     assert set(model.weights) & set(copied) == {"blargface"}
+
+
+def test_weaker_words_count_besides_a_very_frequent_one(spark):
+    """Made-up insults: one in nearly all toxic texts, one in some of them and in a few clean ones."""
+    texts = [words(i, 10) + " blargface" * (i < 140) + " snorkwit" * (90 <= i < 195) for i in range(3000)]
+    labels = spark.createDataFrame([(i + 1, int(i < 150)) for i in range(3000)], "doc_id bigint, toxic int")
+    model = train(documents(spark, texts), labels)
+    assert set(model.weights) == {"blargface", "snorkwit"}
+    assert 0 < model.weights["snorkwit"] * 2 < model.weights["blargface"]
