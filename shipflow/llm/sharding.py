@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shipflow.llm.staging import stage_rows
+from shipflow.session import fresh_dir
 from shipflow.sources.tables import read_table
 
 #: Blocks by content; equal texts share one unless they are too many for it.
@@ -114,12 +115,28 @@ def rewrite_affected(docs: DataFrame, path: str) -> list[int]:
     return changed
 
 
+def shard_texts(placed: DataFrame, path: str) -> DataFrame:
+    """(row_id, doc_id, shard, text) as the shards hold them after the move.
+
+    ``placed`` comes from ``rebalance`` and has a column ``text``.  Affected
+    shards are written to ``path`` and read from there, all others stay where
+    they are.  Without slots, which need an order, no text is shuffled.
+    """
+    rows = placed.select("row_id", "doc_id", "text", "old_shard", "shard")
+    changed = rewrite_affected(rows, path)
+    written = placed.sparkSession.read.schema(rows.schema).parquet(path)
+    columns = ["row_id", "doc_id", "shard", "text"]
+    return written.select(columns).unionAll(rows.filter(~F.col("shard").isin(changed)).select(columns))
+
+
 def sharded_documents(spark: SparkSession, root: str, n_shards: int = 8) -> DataFrame:
-    """Shard and place of every document, in shards of nearly equal bytes."""
+    """Move documents to shards of nearly equal bytes; shard, place and checksum of each."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"))
+    size = (F.octet_length(text) + 1).cast("bigint").alias("size")
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.xxhash64(text).alias("text_hash"), size)
     placed = rebalance(docs, F.col("block") % n_shards, n_shards)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    held = shard_texts(placed, fresh_dir(spark, "shards")).select(
+        "row_id", "doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"), "shard")
+    return held.join(placed.select("row_id", "slot"), "row_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

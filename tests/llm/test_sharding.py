@@ -1,10 +1,12 @@
 """Byte transfers against all ways to move blocks, and balanced shards."""
 
 import itertools
+import zlib
 
 from corpus_samples import ODD_TEXTS, documents, words
 from pyspark.sql import functions as F
 
+from shipflow.llm import sharding
 from shipflow.llm.sharding import rebalance, rewrite_affected, transfers
 
 
@@ -36,3 +38,17 @@ def test_shards_are_even_even_with_many_copies(spark, scratch):
 
 def test_no_documents(spark):
     assert rebalance(sized(documents(spark, ["a"]).limit(0)), F.col("block") % 4, 4).collect() == []
+
+
+def test_texts_move_to_the_shard_files(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(sharding, "rewrite_affected", lambda docs, path: written.append((path, rewrite_affected(docs, path))) or written[-1][1])
+    docs = documents(spark, [words(i, 20 + i % 50) for i in range(300)] + ODD_TEXTS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in sharding.sharded_documents(spark, scratch, 4).collect()}
+    (path, changed), = written
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert changed and found.keys() == texts.keys()
+    assert {r.doc_id: (r.shard, r.text) for r in spark.read.parquet(path).collect()} == {
+        i: (r.shard, texts[i]) for i, r in found.items() if r.shard in changed}
+    assert all(r.text_crc32 == zlib.crc32((texts[i] or "").encode()) for i, r in found.items())
