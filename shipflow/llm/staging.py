@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +27,20 @@ def stage_rows(df: DataFrame, name: str) -> DataFrame:
     return stage(df.withColumn("row_id", F.monotonically_increasing_id()), name)
 
 
-def packed(docs: DataFrame, *columns: str) -> DataFrame:
+def packed(docs: DataFrame, *columns: str, stored: bool = False) -> DataFrame:
     """``row_id``, the named columns, and ``row``: a struct of all columns of ``docs``.
 
     Operators that return whole documents carry them in ``row``, where no
     column name can clash with one of their own.  ``row_id`` is a row's place in
-    its file, which every scan gives again, so texts need not be written to
-    look a row up later.  Rows that come from elsewhere are written first.
+    its file, which every scan gives again, so a row can be looked up later.
+    Rows are written first to have such places; only if ``docs`` is ``stored``,
+    that is read from files with at most rows or columns left out, its own
+    files serve.
     """
-    def select(rows: DataFrame) -> DataFrame:
-        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
-        return rows.select(place.alias("row_id"), *[rows[c] for c in columns],
-                           F.struct(*[rows[f"`{c}`"] for c in rows.columns]).alias("row"))
-    try:
-        return select(docs)
-    except AnalysisException:
-        return select(stage(docs, "rows"))
+    docs = docs if stored else stage(docs, "rows")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return docs.select(place.alias("row_id"), *[docs[c] for c in columns],
+                       F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -54,3 +51,9 @@ def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     dropped = stage(dropped.select("row_id").distinct(), "dropped")
     return rows.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_ROWS else dropped, "row_id", "left_anti")
+
+
+def only_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` whose ``row_id`` is in ``kept``; texts stay where they are as for ``without_rows``."""
+    kept = stage(kept.select("row_id").distinct(), "kept")
+    return rows.join(F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept, "row_id", "left_semi")
