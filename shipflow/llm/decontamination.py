@@ -100,14 +100,15 @@ def _covered(spans: Column) -> Column:
         (seen["n"] + F.greatest(s["end"] - F.greatest(seen["end"], s["start"] - 1), F.lit(0))).alias("n")), lambda x: x["n"])
 
 
-def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, stored: bool = False) -> DataFrame:
     """(doc_id, n_words, n_hit, item_ids) per row of ``docs`` (doc_id, text).
 
     ``n_hit`` counts the words inside any occurrence of an item's window, and
     ``item_ids`` are the ids, as text and in order, of items with one.  Null and
     empty texts have no words; items without an id count only in ``n_hit``.
+    ``stored`` as for ``packed``.
     """
-    rows, occurrences = _with_occurrences(packed(docs, "doc_id", "text").drop("row"), items, window_words)
+    rows, occurrences = _with_occurrences(packed(docs, "doc_id", "text", stored=stored).drop("row"), items, window_words)
     occurrences = reliable_checkpoint(occurrences)
     hit = occurrences.groupBy("row_id").agg(_covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"))
     owners = (
@@ -121,16 +122,16 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
-    """``docs`` without the documents in which any window of an item occurs."""
-    rows = packed(docs, "text")
+def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10, stored: bool = False) -> DataFrame:
+    """``docs`` without the documents in which any window of an item occurs; ``stored`` as for ``packed``."""
+    rows = packed(docs, "text", stored=stored)
     _, occurrences = _with_occurrences(rows.drop("row"), items, window_words)
     return without_rows(rows, occurrences).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages found in every document."""
-    found = contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    found = contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), stored=True)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -2,8 +2,9 @@
 
 A first pass notes hashed lines in two Bloom filters: lines seen once, and lines
 seen again.  Only lines in the second filter can be repeats, so only their
-digests and places are shuffled, counted exactly and looked up; all other lines
-stay where they are.
+digests and places are shuffled, counted exactly and looked up.  Texts stay where
+they are, unless more lines are dropped than fit in every executor: then those
+with suspects are shuffled too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.staging import packed, stage
+from shipflow.llm.staging import BROADCAST_ROWS, packed, stage
 from shipflow.sources.tables import read_table
 
 #: Size of each filter per document, up to a largest size; a fuller filter only makes more suspects.
@@ -25,6 +26,8 @@ FILTER_BYTES_PER_DOCUMENT = 16
 MAX_FILTER_BYTES = 64 << 20
 SEGMENT = 1 << 16
 PROBES = 4
+#: Dropped lines for each row that may be sent to every executor.
+LINES_PER_ROW = 8
 #: Keys over which the rows of one repeated line are spread.
 SALTS = 32
 
@@ -116,13 +119,14 @@ def seen_again(docs: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, stored: bool = False) -> DataFrame:
     """(row, n_lines, n_dropped, text) per row of ``docs``, whose columns are in ``row``.
 
     Lines whose key at least ``min_documents`` (2 or more) rows share are
     dropped from all of them, or from all but the row with the smallest doc_id.
     White-space lines have no key and stay.  The other lines are joined by line
-    feeds; a document may end up empty.  A null text counts as an empty line.
+    feeds; a document may end up empty.  A null text counts as an empty line.  ``stored`` as for
+    ``packed``.
     """
     repeats = docs.sparkSession.sparkContext.broadcast(seen_again(docs))
 
@@ -145,7 +149,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fal
             return "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
         return pd.Series([left(t or "", d) for t, d in zip(texts, dropped, strict=True)], dtype=object)
 
-    rows = packed(docs, "doc_id", "text")
+    rows = packed(docs, "doc_id", "text", stored=stored)
     marked = stage(rows.select("row_id", "doc_id", suspects("text").alias("suspects")), "lines")
     lines = marked.select("row_id", "doc_id", F.explode("suspects").alias("s")).select("row_id", "doc_id", "s.*")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
@@ -159,9 +163,16 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fal
     dropped = lines.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(SALTS)).cast("int")).join(salted, ["key", "salt"])
     if keep_first:
         dropped = dropped.filter(F.col("row_id") != F.col("first_row"))
-    dropped = dropped.groupBy("row_id").agg(F.collect_set("line").alias("dropped"))
-    text = F.col("row.text")
-    return rows.select("row_id", "row").join(dropped, "row_id", "left").select(
+    dropped = stage(dropped.groupBy("row_id").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
+    n_rows, n_lines = dropped.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("dropped")), F.lit(0))).first()
+    text, packs = F.col("row.text"), rows.select("row_id", "row")
+    if max(n_rows, n_lines / LINES_PER_ROW) <= BROADCAST_ROWS:
+        joined = packs.join(F.broadcast(dropped), "row_id", "left")
+    else:
+        clean = F.size(suspects(text)) == 0
+        joined = packs.filter(~clean).join(dropped, "row_id", "left").unionByName(
+            packs.filter(clean).withColumn("dropped", F.lit(None).cast("array<int>")))
+    return joined.select(
         "row", F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
         without(text, F.col("dropped")).alias("text"))
@@ -169,5 +180,5 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fal
 
 def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
-    kept = dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    kept = dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"), stored=True)
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -76,9 +76,9 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float
         "copies", crossed(F.col("place")) - crossed(F.col("place") - 1)).drop("each", "offset", "place")
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; options as for ``copies``."""
-    rows = packed(docs, "source", "doc_id")
+def mix(docs: DataFrame, stored: bool = False, **options) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; options as for ``copies``, ``stored`` as for ``packed``."""
+    rows = packed(docs, "source", "doc_id", stored=stored)
     sized = rows.select("row_id", "doc_id", "source", word_count(F.col("row.text")).alias("size"))
     taken = copies(sized, **options).filter("copies > 0").select("row_id", F.col("copies").cast("int").alias("copies"))
     return (rows.select("row_id", "row").join(taken, "row_id")
@@ -87,6 +87,6 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, and how many of them a weighted mix of all sources takes."""
-    docs = packed(read_table(spark, root, "documents"), "doc_id", "source", "text")
+    docs = packed(read_table(spark, root, "documents"), "doc_id", "source", "text", stored=True)
     mixed = copies(docs.select("row_id", "doc_id", "source", word_count(docs["text"]).alias("size")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -196,9 +196,12 @@ def components(marked: DataFrame, max_bits: int) -> DataFrame:
     return labelled.join(smallest, "centre").select("fp", "component_id", "centre")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the smallest doc_id, once."""
-    rows = packed(docs, "doc_id", "text")
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, stored: bool = False) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the smallest doc_id, once.
+
+    ``stored`` as for ``packed``.
+    """
+    rows = packed(docs, "doc_id", "text", stored=stored)
     marked = stage(rows.select("row_id", "doc_id", fingerprints(rows["text"], shingle_words).alias("fp")), "simhash")
     grouped = marked.join(components(marked, max_bits), "fp")
     # Null ids come last; among rows with the smallest id the first by place stays.
