@@ -22,17 +22,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with nearly equal SimHash fingerprints."""
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(docs, stored=True)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), stored=True)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources have their target weights."""
-    return mixing.mix(docs)
+    return mixing.mix(docs, stored=True)
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
