@@ -38,6 +38,35 @@ def party_city_history(log: DataFrame) -> DataFrame:
                          F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"))
 
 
+def shipment_addresses(log: DataFrame) -> DataFrame:
+    """(transc_id, src_city, src_since, trg_city, trg_since): where both parties of each shipment were located.
+
+    The sender's stay is the one that covers the ship date, the receiver's the
+    one that covers the delivery date; both columns are null without one.
+    A party's last stay has no end and is found by the party alone.  Earlier
+    stays are listed under every month they touch, so a shipment meets only its
+    party's stays of one month, not all of them.
+    """
+    day, arrived = text_date("ship_timestamp"), text_date("deliver_timestamp")
+    ends = F.array(F.struct(F.lit("src").alias("side"), blank_if_null("src_id").alias("id"), day.alias("day")),
+                   F.struct(F.lit("trg").alias("side"), blank_if_null("trg_id").alias("id"), arrived.alias("day")))
+    visits = (log.filter(day.isNotNull()).select("transc_id", ends.alias("ends")).dropDuplicates(["transc_id"])
+              .select("transc_id", F.inline("ends")).withColumn("month", F.trunc("day", "month")))
+    stays = party_city_history(log)
+    last = stays.filter("valid_to is null").select("id", F.struct("area_city", F.col("valid_from").alias("since")).alias("last"))
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("interval 1 month"))
+    earlier = stays.filter("valid_to is not null").select(
+        "id", "valid_from", "valid_to", F.explode(months).alias("month"),
+        F.struct("area_city", F.col("valid_from").alias("since")).alias("earlier"))
+    found = (visits.join(last, "id", "left").join(earlier, ["id", "month"], "left")
+             .withColumn("covered", F.col("day").between(F.col("valid_from"), F.col("valid_to"))))
+    stay = F.when(F.col("day") >= F.col("last.since"), F.col("last")).when(F.col("covered"), F.col("earlier"))
+    side = lambda name: F.max(F.when(F.col("side") == name, stay))
+    return found.groupBy("transc_id").agg(side("src").alias("src"), side("trg").alias("trg")).select(
+        "transc_id", F.col("src.area_city").alias("src_city"), F.col("src.since").alias("src_since"),
+        F.col("trg.area_city").alias("trg_city"), F.col("trg.since").alias("trg_since"))
+
+
 def sender_retention(log: DataFrame) -> DataFrame:
     """(first_month, months_later, senders, share): how many new senders send again later.
 
@@ -83,3 +112,16 @@ SELECT strftime(f, '%Y-%m') AS first_month, datediff('month', f, m)::INTEGER AS
        count(*)::BIGINT AS senders, count(*) / any_value(n)::DOUBLE AS share
 FROM active JOIN born USING (id) JOIN born_n USING (f) GROUP BY f, m
 """
+# Reference SQL: the stay that covers each date, by comparing all stays of the party.
+SHIPMENT_ADDRESSES_SQL = f"""
+WITH stay AS ({PARTY_CITY_HISTORY_SQL}),
+shipped AS (SELECT DISTINCT transc_id, coalesce(src_id, '') AS src, coalesce(trg_id, '') AS trg,
+  CAST(ship_timestamp[:10] AS DATE) AS sent,
+  CAST(CASE WHEN regexp_full_match(deliver_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN try_strptime(deliver_timestamp, '%Y-%m-%d %H:%M:%S') END AS DATE) AS arrived
+  FROM courier_log WHERE regexp_full_match(ship_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       AND try_strptime(ship_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT transc_id, a.area_city AS src_city, a.valid_from AS src_since, b.area_city AS trg_city, b.valid_from AS trg_since
+FROM shipped LEFT JOIN stay a ON a.id = src AND sent BETWEEN a.valid_from AND coalesce(a.valid_to, DATE '9999-12-31')
+LEFT JOIN stay b ON b.id = trg AND arrived BETWEEN b.valid_from AND coalesce(b.valid_to, DATE '9999-12-31')
+"""

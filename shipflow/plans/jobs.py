@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from shipflow.functions.timestamps import wallclock_seconds
 from shipflow.operators import (
-    counts, delivery_model, graph_algorithms, history, industry, landing, links, parties, quality, sheets,
-    supply_chains, timeseries,
+    baskets, communities, counts, delivery_model, graph_algorithms, history, industry, landing, links, neighbourhoods,
+    parties, quality, road_load, sheets, spreading, supply_chains, timeseries,
 )
 from shipflow.plans import writers
 from shipflow.schema import ATTRIBUTES, LOG_FIELDS
-from shipflow.session import fresh_dir, shared_dir
+from shipflow.session import fresh_dir, shared_dir, written
 from shipflow.sources.csv_files import read_csv
 from shipflow.sources.log_text import land_lines, quarantine_lines
 from shipflow.sources.tables import read_table, shipment_log
@@ -450,3 +450,52 @@ def shipment_star(spark: SparkSession, root: str) -> DataFrame:
     """The log as typed warehouse tables; returns the shipments."""
     stored = writers.write_shipment_star(_log(spark, root), fresh_dir(spark, "shipment_star"))
     return stored.select("transc_id", "src_id", "trg_id", "shipped_at", "delivered_at", "ship_month", "item_info")
+
+
+def shipment_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Where the sender of each courier shipment was when it left, and the receiver when it arrived."""
+    return history.shipment_addresses(_courier_log(spark, root))
+
+
+# How goods and parties hang together.
+def recall_trace(spark: SparkSession, root: str, goods: str = "brake pads", sent_before: str = "2017-08-01") -> DataFrame:
+    """Courier clients that recalled goods can have reached, when at the earliest, and by which shipment."""
+    return spreading.recall_trace(_courier_log(spark, root), goods, sent_before)
+
+
+def trade_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of courier clients whose goods can come back to them."""
+    return spreading.trade_cycles(_courier_log(spark, root))
+
+
+def trading_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of courier clients that trade mostly among themselves; their number and modularity are written too."""
+    log = _courier_log(spark, root)
+    found = written(communities.trading_communities(log), "communities")
+    communities.modularity(log, found).write.json(fresh_dir(spark, "communities-report"))
+    return found
+
+
+def network_core(spark: SparkSession, root: str) -> DataFrame:
+    """How deeply each party is embedded in the shipment network."""
+    return neighbourhoods.network_core(_log(spark, root))
+
+
+def closed_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each party's partners also trade with each other."""
+    return neighbourhoods.closed_triangles(_log(spark, root))
+
+
+def downstream_reach(spark: SparkSession, root: str) -> DataFrame:
+    """About how many parties the goods of each party can reach within one, two and three shipments."""
+    return neighbourhoods.downstream_reach(_log(spark, root))
+
+
+def goods_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of kinds of goods that at least a tenth of all receivers got."""
+    return baskets.goods_bought_together(_log(spark, root))
+
+
+def road_load_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """The most parcels on the road to each city at the same moment of each day."""
+    return road_load.road_load_by_city(_log(spark, root))

@@ -8,8 +8,10 @@ module only reads it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +36,31 @@ def reliable_checkpoint(df):
     """Write ``df`` to the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Unlike a checkpoint it keeps its size known, so small tables are broadcast,
+    and later steps read only the columns they use.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def bucketed(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
+    """``df`` written once in buckets by ``key``: joins on it move only the other side.
+
+    The buckets are known through a table of the session's catalog, which is
+    forgotten at the end of the ``with`` block; its files are in the shared folder.
+    """
+    spark = df.sparkSession
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", fresh_dir(spark, name)).saveAsTable(table))
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")

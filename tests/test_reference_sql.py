@@ -13,7 +13,8 @@ import pytest
 from log_samples import data_dir
 from reference import assert_same, duck
 from shipflow.operators import (
-    counts, graph_algorithms, history, landing, links, parties, quality, sheets, supply_chains, timeseries,
+    counts, graph_algorithms, history, landing, links, parties, quality, road_load, sheets, supply_chains,
+    timeseries,
 )
 from shipflow.plans import jobs
 
@@ -77,6 +78,8 @@ CASES = {
     "landing_lag_profile": landing.LANDING_LAG_PROFILE_SQL,
     "head_down_industry_dist": supply_chains.END_INDUSTRY_SQL,
     "industry_chains": supply_chains.INDUSTRY_CHAINS_SQL,
+    "shipment_addresses": history.SHIPMENT_ADDRESSES_SQL,
+    "road_load_by_city": road_load.ROAD_LOAD_BY_CITY_SQL,
     "party_city_history": history.PARTY_CITY_HISTORY_SQL,
     "sender_retention": history.SENDER_RETENTION_SQL,
 }
