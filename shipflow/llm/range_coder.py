@@ -1,206 +1,248 @@
-"""Adaptive range coder for token ids that codes many blocks side by side.
-
-For each id, contexts of order 2, 1 and 0 (the last two ids, the last id,
-nothing) each predict one id.  The coder then says which prediction is right,
-or else how large the id is, followed by its offset in that size class.  The
-probabilities of these eight outcomes mix three sets of adaptive counts: the
-block's own, and those under the current trust in the order-1 and order-2
-predictions.  Every block begins with an untrained model, so it can be decoded
-alone.
-
-Blocks are rows of numpy arrays and advance in step; eight byte-wide counts
-are packed in one 64-bit word.
+"""Adaptive context-mixing range coder for token ids that codes many blocks side by side.
+
+Three orders predict each id.  The last two ids and the last id each point to
+the id that followed them before in the block (orders 2 and 1); order 0 gives
+every id its frequency in the whole group of blocks.  The more often in a row a
+pointed-to id was right, the more of the interval its order gets.  Every block begins with the same untrained
+model, so it can be decoded alone, given the group's frequencies.
+
+Blocks are columns of numpy arrays and advance in step.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
 U = np.uint64
-#: Size classes of ids that no context predicts: first id, and bits of the offset in the class.
-CLASS_START = np.array([0, 256, 768, 4864, 21248], np.int32)
-CLASS_BITS = np.array([8, 9, 12, 14, 20], U)
-MAX_ID = int(CLASS_START[-1] + (1 << int(CLASS_BITS[-1]))) - 1
+#: Largest id.
+MAX_ID = (1 << 21) - 1
+#: Ids with an interval of their own; rarer ones share intervals, eight for each doubling of their rank.
+SINGLE, PER_OCTAVE = 1024, 8
+#: Whole of the order-0 frequencies, and of the odds that a higher order is right, as powers of two.
+WHOLE, ODDS = 16, 12
 SLOTS = 256
-_ONES, _LOW, _SPREAD = U(0x0101010101010101), U(0x00FF00FF00FF00FF), U(0x0001000100010001)
-_STEP, _LIMIT = U(6), U(70)
 _DIGIT = U(1 << 32)
 #: Blocks that advance together.
 LANES = 2048
 
 
+def frequencies(ids: np.ndarray) -> bytes:
+    """Frequencies of a group's ids, rounded to quarters of powers of two, as compressed bytes."""
+    counts = np.bincount(ids)
+    levels = np.zeros(len(counts), np.uint8)
+    used = counts > 0
+    levels[used] = 1 + np.round(4 * np.log2(counts[used])).astype(np.uint8)
+    return zlib.compress(levels.tobytes(), 6)
+
+
+class Frequencies:
+    """The intervals of order 0 that follow from stored frequencies."""
+
+    def __init__(self, stored: bytes):
+        levels = np.frombuffer(zlib.decompress(stored), np.uint8)
+        order = np.argsort(-levels.astype(np.int16), kind="stable")
+        n = int(np.count_nonzero(levels))
+        #: Ids by rank, most frequent first, and ranks by id.
+        self.ids = order[:n] if n else np.zeros(1, np.int64)
+        self.ranks = np.zeros(max(len(levels), 1), np.int64)
+        self.ranks[order[:n]] = np.arange(n)
+        firsts, bits, width = list(range(min(n, SINGLE))), [0] * min(n, SINGLE), SINGLE // PER_OCTAVE
+        while len(firsts) and firsts[-1] + (1 << bits[-1]) < n:
+            for _ in range(PER_OCTAVE):
+                firsts.append(firsts[-1] + (1 << bits[-1]))
+                bits.append(width.bit_length() - 1)
+            width *= 2
+        self.first, self.bits = np.array(firsts or [0], np.int64), np.array(bits or [0], U)
+        # Exact powers of a table, so that every machine gets the same intervals.
+        weights = np.array([1 << 20, 1248125, 1482910, 1763487])[np.arange(256) % 4] << (np.arange(256) // 4 % 40)
+        by_rank = np.zeros(int(self.first[-1]) + (1 << int(self.bits[-1])), np.int64)
+        by_rank[:n] = weights[levels[order[:n]].astype(np.int64) - 1] >> 16
+        sums = np.add.reduceat(by_rank, self.first)
+        # Wide intervals get enough for each of their ids to have a part of the narrowest span.
+        least = np.maximum(1, (1 << self.bits.astype(np.int64)) >> 7)
+        spare = (1 << WHOLE) - int(least.sum())
+        shares = least + (sums * (spare / max(1, int(sums.sum())))).astype(np.int64)
+        shares[0] += (1 << WHOLE) - shares.sum()
+        self.share = shares.astype(U)
+        self.start = (np.cumsum(shares) - shares).astype(U)
+        self.symbol = np.repeat(np.arange(len(shares)), shares)
+        # For coding: share, start, width as a power of two and place in it, by id.
+        symbol = np.searchsorted(self.first, self.ranks, side="right") - 1
+        self.by_id = (self.share[symbol], self.start[symbol], self.bits[symbol],
+                      (self.ranks - self.first[symbol]).astype(U))
+
+
+def _odds() -> tuple[np.ndarray, np.ndarray]:
+    """Odds that orders 2 and 1 are right, in parts of 1 << ODDS, by how often in a row they were.
+
+    The index is eight times the trust in order 2, plus that in order 1, which
+    is only asked where order 2 is wrong.
+    """
+    right = (np.arange(8) + 0.05) / (np.arange(8) + 1.5)
+    order2, order1 = np.repeat(right, 8), np.tile(right, 8) / 2
+    return (order2 * (1 << ODDS)).astype(U), (order1 * (1 - order2) * (1 << ODDS)).astype(U)
+
+
+ODDS2, ODDS1 = _odds()
+#: Trust after one more right answer.
+_MORE = np.minimum(np.arange(8) + 1, 7)
+
+
 class _Model:
-    """Predictions and counts of n blocks."""
+    """What orders 1 and 2 point to in each of n blocks, and how often in a row they were right."""
 
     def __init__(self, n: int):
-        self.lane = np.arange(n)
-        self.seen = [np.zeros(n * SLOTS, np.int32), np.zeros(n * SLOTS, np.int32), np.zeros(n, np.int32)]
-        self.counts = [np.zeros(n * 4, U), np.zeros(n * 4, U), np.zeros(n, U)]
-        self.last, self.before = np.zeros(n, np.int32), np.zeros(n, np.int32)
+        self.base = np.arange(n) * SLOTS
+        self.seen2, self.seen1 = np.zeros(n * SLOTS, np.int32), np.zeros(n * SLOTS, np.int32)
+        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
 
     def keep(self, n: int) -> None:
         """Go on with the first n blocks only."""
-        self.lane, self.last, self.before = self.lane[:n], self.last[:n], self.before[:n]
-
-    def look(self) -> None:
-        """Set the predicted ids and the packed sums of counts for the next id."""
-        base = self.lane * SLOTS
-        self.at = [base + ((self.last * 5 + self.before * 37) & (SLOTS - 1)),
-                   base + (self.last & (SLOTS - 1)), self.lane]
-        entries = [seen[at] for seen, at in zip(self.seen, self.at, strict=True)]
-        self.trust = [e & 3 for e in entries]
-        self.guess = [e >> 2 for e in entries]  # one more than the id, so that 0 predicts nothing
-        self.rows = [self.lane * 4 + self.trust[0], self.lane * 4 + self.trust[1], self.lane]
-        f = self.counts[0][self.rows[0]] + self.counts[1][self.rows[1]] + self.counts[2][self.rows[2]] + _ONES
-        self.even = f & _LOW
-        self.odd = (f >> U(8)) & _LOW
-        self.upto = (self.even + self.odd) * _SPREAD  # running totals after each pair of outcomes
-        self.total = self.upto >> U(48)
-
-    def interval(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First count and number of counts of an outcome."""
-        pair = (outcome >> U(1)) << U(4)
-        is_odd = outcome & U(1)
-        even, odd = (self.even >> pair) & U(0xFFFF), (self.odd >> pair) & U(0xFFFF)
-        first = ((self.upto << U(16)) >> pair) & U(0xFFFF)
-        return first + even * is_odd, np.where(is_odd == 1, odd, even)
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        shift = outcome << U(3)
-        for counts, rows in zip(self.counts, self.rows, strict=True):
-            new = counts[rows] + (_STEP << shift)
-            full = (new >> shift) & U(255) > _LIMIT
-            counts[rows] = np.where(full, (new >> U(1)) & U(0x7F7F7F7F7F7F7F7F), new)
-        own = ids + 1
-        for seen, at, guess, trust in zip(self.seen, self.at, self.guess, self.trust, strict=True):
-            # A right prediction gains trust; a wrong one is replaced.
-            seen[at] = (own << 2) | np.where(guess == own, np.minimum(trust + 1, 3), 0)
-        self.before, self.last = self.last, ids
-
-
-def _longest_first(sizes: np.ndarray) -> np.ndarray:
-    return np.argsort(-sizes, kind="stable")
-
-
-def encode(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code each block of ids (0 to MAX_ID) by itself."""
+        self.base, self.last, self.before = self.base[:n], self.last[:n], self.before[:n]
+
+    def look(self, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Point to the next ids; returns the widths of ``span`` that orders 2 and 1 get."""
+        self.at1 = self.base + (self.last & (SLOTS - 1))
+        self.at2 = self.base + ((self.last * 5 + self.before) & (SLOTS - 1))
+        entry2, entry1 = self.seen2[self.at2], self.seen1[self.at1]
+        self.trust2, self.trust1 = entry2 & 7, entry1 & 7
+        self.guess2, self.guess1 = (entry2 >> 3) - 1, (entry1 >> 3) - 1
+        state = self.trust2 * 8 + self.trust1
+        part = span >> U(ODDS)
+        return part * ODDS2[state], part * ODDS1[state]
+
+    def learn(self, ids: np.ndarray, is2: np.ndarray, is1: np.ndarray) -> None:
+        """``is2`` and ``is1`` say where the id was what each order points to; a wrong one is replaced."""
+        own = (ids + 1) << 3
+        self.seen2[self.at2] = own + _MORE[self.trust2] * is2
+        self.seen1[self.at1] = own + _MORE[self.trust1] * is1
+        self.before, self.last = self.last * 37, ids
+
+
+def _in_step(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of blocks, longest first, and how many are longer than each step."""
+    order = np.argsort(-sizes, kind="stable")
+    steps = int(sizes[order[0]]) if len(sizes) else 0
+    return order, np.searchsorted(-sizes[order], -np.arange(steps), side="left")
+
+
+def _shifted(start: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow intervals, for their next digit: where they start, and their width cut at the digit's end.
+
+    Digits therefore never change later.
+    """
+    across = (start ^ (start + width - U(1))) >= _DIGIT
+    return start, np.where(across, (~start + U(1)) & (_DIGIT - U(1)), width)
+
+
+def encode(blocks: list[np.ndarray], order0: Frequencies) -> list[bytes]:
+    """Code each block of ids by itself; ``order0`` must know all of them."""
     out: list[bytes] = []
     for i in range(0, len(blocks), LANES):
-        out += _encode(blocks[i:i + LANES])
+        out += _encode(blocks[i:i + LANES], order0)
     return out
 
 
-def _encode(blocks: list[np.ndarray]) -> list[bytes]:
+def _encode(blocks: list[np.ndarray], order0: Frequencies) -> list[bytes]:
     sizes = np.array([len(b) for b in blocks])
-    order = _longest_first(sizes)
-    sizes = sizes[order]
-    steps = int(sizes[0]) if len(sizes) else 0
-    ids = np.zeros((len(blocks), steps), np.int32)
+    order, active = _in_step(sizes)
+    steps, n = len(active), len(blocks)
+    ids = np.zeros((n, steps), np.int64)
     for row, i in zip(ids, order, strict=True):
         row[:len(blocks[i])] = blocks[i]
     ids = np.ascontiguousarray(ids.T)
-    kinds = np.zeros(ids.shape, np.int8)
-    for start in CLASS_START[1:]:
-        kinds += ids >= start
-    n = len(blocks)
-    digits = np.zeros((n, steps + 2), np.uint32)
-    used = np.zeros(n, np.int64)
-    low, span = np.zeros(n, U), np.full(n, ~U(0))
+    digits, used = np.zeros((n, steps + 2), np.uint32), np.zeros(n, np.int64)
+    lows, spans = np.zeros(n, U), np.full(n, ~U(0))
     model = _Model(n)
-    active = np.searchsorted(-sizes, -np.arange(steps), side="left")  # blocks longer than each step
     for step in range(steps):
         if active[step] < n:
             n = int(active[step])
             model.keep(n)
-        x, kind = ids[step, :n], kinds[step, :n]
-        model.look()
-        outcome = kind + 3
-        for k in (2, 1, 0):  # the highest order that is right
-            outcome[model.guess[k] == x + 1] = k
-        missed = outcome >= 3
-        bits, offset = CLASS_BITS[kind] * missed, ((x - CLASS_START[kind]) * missed).astype(U)
-        outcome = outcome.astype(U)
-        first, count = model.interval(outcome)
-        part = span[:n] // model.total
-        width = (part * count) >> bits
-        start = low[:n] + part * first + width * offset
-        model.learn(x, outcome)
+        low, span = lows[:n], spans[:n]
+        x = ids[step, :n]
+        wide2, wide1 = model.look(span)
+        is2, is1 = model.guess2 == x, model.guess1 == x
+        share, first, bits, place = (values[x] for values in order0.by_id)
+        higher = wide2 + wide1
+        part = (span - higher) >> U(WHOLE)
+        width = (part * share) >> bits
+        start = higher + part * first + width * place
+        start = np.where(is2, U(0), np.where(is1, wide2, start))
+        width = np.where(is2, wide2, np.where(is1, wide1, width))
+        model.learn(x, is2, is1)
+        start += low
         full = np.flatnonzero(width < _DIGIT)
-        a, w = start[full], width[full]
-        # An interval across a digit's end is cut there, so that digits never change later.
-        across = (a ^ (a + w - U(1))) >= _DIGIT
-        w = np.where(across, (~a + U(1)) & (_DIGIT - U(1)), w)
+        a, w = _shifted(start[full], width[full])
         digits[full, used[full]] = a >> U(32)
         used[full] += 1
         start[full], width[full] = a << U(32), w << U(32)
-        low[:n], span[:n] = start, width
+        low[:], span[:] = start, width
     n = len(blocks)
     rows = np.arange(n)
-    digits[rows, used], digits[rows, used + 1] = low >> U(32), low & (_DIGIT - U(1))
+    digits[rows, used], digits[rows, used + 1] = lows >> U(32), lows & (_DIGIT - U(1))
     out = [b""] * n
     for row, i in enumerate(order):
-        out[i] = digits[row, :used[row] + 2].astype("<u4").tobytes() if sizes[row] else b""
+        out[i] = digits[row, :used[row] + 2].astype("<u4").tobytes() if sizes[i] else b""
     return out
 
 
-def decode(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
+def decode(coded: list[bytes], sizes: list[int], order0: Frequencies) -> list[np.ndarray]:
     """The ids (uint32) of blocks coded by ``encode``, of the given numbers of ids."""
     out: list[np.ndarray] = []
     for i in range(0, len(coded), LANES):
-        out += _decode(coded[i:i + LANES], np.array(sizes[i:i + LANES], np.int64))
+        out += _decode(coded[i:i + LANES], np.array(sizes[i:i + LANES], np.int64), order0)
     return out
 
 
-def _decode(coded: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
-    order = _longest_first(lengths)
-    sizes = lengths[order]
-    steps, n = int(sizes[0]) if len(sizes) else 0, len(coded)
+def _decode(coded: list[bytes], sizes: np.ndarray, order0: Frequencies) -> list[np.ndarray]:
+    order, active = _in_step(sizes)
+    steps, n = len(active), len(coded)
     digits = np.zeros((n, max([8, *map(len, coded)]) // 4 + 1), U)
     for row, i in zip(digits, order, strict=True):
         own = np.frombuffer(coded[i], "<u4")
         row[:len(own)] = own
     ids = np.zeros((steps, n), np.uint32)
-    used = np.full(n, 2)
+    used, last = np.full(n, 2), digits.shape[1] - 1
     low, span = np.zeros(n, U), np.full(n, ~U(0))
     code = (digits[:, 0] << U(32)) | digits[:, 1]
     model = _Model(n)
-    active = np.searchsorted(-sizes, -np.arange(steps), side="left")
     for step in range(steps):
         if active[step] < n:
             n = int(active[step])
             model.keep(n)
             low, span, code, used = low[:n], span[:n], code[:n], used[:n]
-        model.look()
-        part = span // model.total
+        wide2, wide1 = model.look(span)
         ahead = code - low
-        target = np.minimum(ahead // part, model.total - U(1))
-        pair = np.zeros(n, U)
-        for k in (0, 16, 32):
-            pair += target >= (model.upto >> U(k)) & U(0xFFFF)
-        at = pair << U(4)
-        even = (model.even >> at) & U(0xFFFF)
-        outcome = (pair << U(1)) | (target >= (((model.upto << U(16)) >> at) & U(0xFFFF)) + even).astype(U)
-        first, count = model.interval(outcome)
-        kind = np.maximum(outcome.astype(np.int64) - 3, 0)
-        bits = np.where(outcome >= 3, CLASS_BITS[kind], U(0))
-        width = (part * count) >> bits
-        offset = (ahead - part * first) // width
-        x = CLASS_START[kind] + offset.astype(np.int32)
-        for k in (0, 1, 2):
-            x = np.where(outcome == k, model.guess[k] - 1, x)
+        in2 = ahead < wide2
+        in1 = ~in2 & (ahead < wide2 + wide1)
+        higher = wide2 + wide1
+        part = (span - higher) >> U(WHOLE)
+        slot = np.minimum((ahead - higher) // part, U((1 << WHOLE) - 1)).astype(np.int64)
+        symbol = order0.symbol[slot]
+        width = (part * order0.share[symbol]) >> order0.bits[symbol]
+        start = higher + part * order0.start[symbol]
+        rank = order0.first[symbol]
+        shared = np.flatnonzero((order0.bits[symbol] > 0) & ~in2 & ~in1)
+        place = (ahead[shared] - start[shared]) // width[shared]
+        rank[shared] += place.astype(np.int64)
+        start[shared] += width[shared] * place
+        # Damaged data may point anywhere; its checksum tells.
+        x = order0.ids[np.clip(rank, 0, len(order0.ids) - 1)]
+        x = np.where(in2, model.guess2, np.where(in1, model.guess1, x)) & MAX_ID
         ids[step, :n] = x
-        low = low + part * first + width * offset
-        model.learn(x, outcome)
+        start = np.where(in2, U(0), np.where(in1, wide2, start)) + low
+        width = np.where(in2, wide2, np.where(in1, wide1, width))
+        model.learn(x, in2, model.guess1 == x)
         full = np.flatnonzero(width < _DIGIT)
-        a, w = low[full], width[full]
-        across = (a ^ (a + w - U(1))) >= _DIGIT
-        w = np.where(across, (~a + U(1)) & (_DIGIT - U(1)), w)
-        low[full], width[full] = a << U(32), w << U(32)
-        code[full] = (code[full] << U(32)) | digits[full, used[full]]
+        a, w = _shifted(start[full], width[full])
+        start[full], width[full] = a << U(32), w << U(32)
+        code[full] = (code[full] << U(32)) | digits[full, np.minimum(used[full], last)]
         used[full] += 1
-        span = width
+        low, span = start, width
     ids = np.ascontiguousarray(ids.T)
     out = [np.zeros(0, np.uint32)] * len(coded)
     for row, i in enumerate(order):
-        out[i] = ids[row, :sizes[row]]
+        out[i] = ids[row, :sizes[i]]
     return out

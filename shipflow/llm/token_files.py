@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -31,14 +32,23 @@ BLOCK_IDS = 1024
 GROUP_BLOCKS = range_coder.LANES
 #: Id after each document.
 END = 0
-#: Pieces of text whose ids a worker process remembers from task to task.
-REMEMBERED = 200_000
+#: Pieces of text after which a worker forgets those that it has not met lately; it holds up to twice as many.
+REMEMBERED = 600_000
 #: Unicode white space, which is less than what Python's own pattern for it takes in.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level tokenizers never join characters across these pieces.
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Pieces that such a tokenizer surely cuts in a word and what follows it; an apostrophe may belong to either.
+WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
-GROUP = ("file int, part int, doc_ids array<bigint>, n_tokens array<bigint>, "
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it is printed, else the next from 256 on."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: chr(b if b in printed else 256 + others.index(b)) for b in range(256)}
+
+GROUP = ("file int, part int, doc_ids array<bigint>, n_tokens array<bigint>, frequencies binary, "
          "blocks array<struct<n: int, crc32: bigint, data: binary>>")
 
 
@@ -61,18 +71,27 @@ def tokenizer(definition: str) -> Callable[[str], np.ndarray]:
     if not by_piece:
         return whole
 
-    known: dict[str, bytes] = {}
+    letters, merged = _byte_letters(), model.model.tokenize
+
+    def ids_of(piece: str) -> bytes:
+        word = WORD.fullmatch(piece)
+        if not word:
+            return array("I", model.encode(piece, add_special_tokens=False).ids).tobytes()
+        found = [t.id for part in word.groups() if part for t in merged(part.encode().decode("latin-1").translate(letters))]
+        return array("I", found).tobytes()
+
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def encode(text: str) -> np.ndarray:
+        nonlocal recent, older
+        if len(recent) > REMEMBERED:
+            recent, older = {}, recent
         pieces = PIECE.findall(text)
-        new = list({p for p in pieces if p not in known})
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([known[p] for p in pieces]), np.uint32)
+        for piece in pieces:
+            if piece not in recent:
+                recent[piece] = older.get(piece) or ids_of(piece)
+        return np.frombuffer(b"".join([recent[p] for p in pieces]), np.uint32)
     return encode
 
 
@@ -97,13 +116,15 @@ def _groups(definition: str):
 def _group(file: int, part: int, doc_ids: list[int | None], documents: list[np.ndarray]) -> pa.RecordBatch:
     ids = np.concatenate(documents)
     blocks = [ids[i:i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS)]
+    stored = range_coder.frequencies(ids)
     coded = [{"n": len(b), "crc32": zlib.crc32(b.astype("<u4").tobytes()), "data": data}
-             for b, data in zip(blocks, range_coder.encode(blocks), strict=True)]
+             for b, data in zip(blocks, range_coder.encode(blocks, range_coder.Frequencies(stored)), strict=True)]
     kind = pa.list_(pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())]))
     return pa.RecordBatch.from_arrays(
         [pa.array([file], pa.int32()), pa.array([part], pa.int32()), pa.array([doc_ids], pa.list_(pa.int64())),
-         pa.array([[len(d) for d in documents]], pa.list_(pa.int64())), pa.array([coded], kind)],
-        ["file", "part", "doc_ids", "n_tokens", "blocks"])
+         pa.array([[len(d) for d in documents]], pa.list_(pa.int64())), pa.array([stored], pa.binary()),
+         pa.array([coded], kind)],
+        ["file", "part", "doc_ids", "n_tokens", "frequencies", "blocks"])
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
@@ -121,7 +142,8 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             group = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
             sizes = [b["n"] for b in group["blocks"]]
-            found = range_coder.decode([b["data"] for b in group["blocks"]], sizes)
+            order0 = range_coder.Frequencies(group["frequencies"])
+            found = range_coder.decode([b["data"] for b in group["blocks"]], sizes, order0)
             for i, (ids, block) in enumerate(zip(found, group["blocks"], strict=True)):
                 if zlib.crc32(ids.astype("<u4").tobytes()) != block["crc32"]:
                     raise ValueError(f"file {group['file']}, part {group['part']}, block {i} is damaged")
@@ -166,7 +188,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                 ["file", "part", "doc_id", "first", "n_tokens", "ids_crc32"])
 
     stored = spark.read.schema(GROUP).parquet(path)
-    # One row for each group of some four million token ids.
+    # One row for each group of some two million token ids.
     sizes = stored.select("file", "part", F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n"))
     totals = sizes.toPandas().sort_values(["file", "part"])
     totals["before"] = totals["n"].cumsum() - totals["n"]

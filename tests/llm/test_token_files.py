@@ -22,20 +22,43 @@ def definition():
         return f.read()
 
 
+def round_trip(blocks):
+    stored = range_coder.frequencies(np.concatenate([np.zeros(0, np.int64), *blocks]))
+    coded = range_coder.encode(blocks, range_coder.Frequencies(stored))
+    found = range_coder.decode(coded, [len(b) for b in blocks], range_coder.Frequencies(stored))
+    assert [b.tolist() for b in found] == [b.tolist() for b in blocks]
+    return len(stored) + sum(map(len, coded))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.one_of(st.integers(0, 9), st.integers(0, range_coder.MAX_ID)), max_size=60), max_size=12))
 def test_coder_round_trip(blocks):
-    blocks = [np.array(b, np.int64) for b in blocks]
-    found = range_coder.decode(range_coder.encode(blocks), [len(b) for b in blocks])
-    assert [b.tolist() for b in found] == [b.tolist() for b in blocks]
+    round_trip([np.array(b, np.int64) for b in blocks])
+
+
+def test_many_blocks_and_ids():
+    rng = np.random.default_rng(1)
+    round_trip([rng.integers(0, 60_000, n) for n in rng.integers(0, 90, 3000)])
+    round_trip([np.minimum(rng.zipf(1.2, 1024), range_coder.MAX_ID) for _ in range(50)])
+    every = rng.permutation(range_coder.MAX_ID + 1)
+    round_trip([*every[:1 << 20].reshape(-1, 2048), np.zeros(3000, np.int64), *every[1 << 20:].reshape(-1, 2048)])
 
 
 def test_predictable_ids_take_little_space():
-    assert len(range_coder.encode([np.arange(1000) % 3 + 40_000])[0]) < 250
+    assert round_trip([np.arange(1000) % 3 + 40_000]) < 250
+
+
+def test_smaller_than_general_compression(definition):
+    """Made-up words, of which some are much more frequent than others."""
+    rng = np.random.default_rng(2)
+    known = words(1, 3000).split()
+    ids = tokenizer(definition)(" ".join(known[i] for i in np.minimum(rng.zipf(1.3, 60_000), 2999)))
+    blocks = [ids[i:i + 1024] for i in range(0, len(ids), 1024)]
+    assert round_trip(blocks) < 0.9 * sum(len(zlib.compress(b.astype("<u2").tobytes())) for b in blocks)
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(st.one_of(st.sampled_from(" \n\t\r\x0b\x1c\x1f\x85\xa0'_-.,as1²"), st.characters(exclude_categories=["Cs"])), max_size=40))
+@given(st.text(st.one_of(st.sampled_from(" \n\t\r\x0b\x1c\x1f\x85\xa0'_-.,as1²éß÷sdlt"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_ids_of_pieces_are_those_of_the_text(definition, text):
     whole = Tokenizer.from_str(definition)
     whole.encode_special_tokens = True
