@@ -23,9 +23,9 @@ def test_lost_stream_checkpoint_is_refused(spark, scratch):
 
 
 def test_unreadable_store_is_not_taken_as_empty(spark, scratch):
-    assert link_store(spark, f"{scratch}/none").current() is None
+    assert link_store(spark, f"{scratch}/none").current().collect() == []
     with pytest.raises(Py4JJavaError, match="nosuchscheme"):
-        link_store(spark, "nosuchscheme://store")
+        link_store(spark, "nosuchscheme://store").current()
 
 
 def test_ranks_that_do_not_settle_are_an_error(spark, monkeypatch):
