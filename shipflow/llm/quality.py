@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipflow.llm.labelled import fold, labelled_sample
@@ -116,20 +116,28 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 32, attention:
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 6000, max_passages: int = 32, seed: int = 0) -> AttentionModel:
-    """Learn from up to ``max_docs`` labelled documents (doc_id, quality).
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 6000, max_passages: int = 150_000, seed: int = 0) -> AttentionModel:
+    """Learn from up to ``max_docs`` labelled documents (doc_id, quality), with all their passages.
 
-    Training alone draws at most ``max_passages`` evenly spread passages of a
-    document, so what reaches the driver is bounded; scoring reads all of them.
+    So that what reaches the driver is bounded (half a kilobyte a passage),
+    documents are drawn in the order of a hash for as long as all passages
+    together are at most ``max_passages``; one that would take a tenth of them
+    by itself is not learnt from.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [passages(t) for t in frame["text"]]
-            drawn = [x[np.unique(np.linspace(0, len(x) - 1, max_passages).astype(int))] for x in found]
-            yield pd.DataFrame({"digest": frame["digest"], "label": frame["label"], "bag": [x.tobytes() for x in drawn]})
+            yield pd.DataFrame({"digest": frame["digest"], "label": frame["label"],
+                                "bag": [passages(t).tobytes() for t in frame["text"]]})
 
     sample = labelled_sample(docs, labels, "quality", max_docs)
-    seen = (sample.select("text", "label", F.xxhash64("text").alias("digest"))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    sized = sample.select("text", "label", F.xxhash64("text").alias("digest"),
+                          F.greatest(F.lit(1), F.ceil(words / PASSAGE_WORDS)).alias("size")).filter(F.col("size") * 10 <= max_passages)
+    # At most max_docs numbers are lined up.
+    so_far = F.sum("size").over(Window.orderBy("digest").rowsBetween(Window.unboundedPreceding, 0))
+    drawn = sized.select("digest", "size").withColumn("so_far", so_far).filter(F.col("so_far") <= max_passages).select("digest")
+    seen = (sized.select("text", "label", "digest").join(F.broadcast(drawn), "digest", "left_semi")
+            .select("digest", "label", "text")
             .mapInPandas(encode, "digest bigint, label int, bag binary").toPandas().sort_values("digest"))
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in seen["bag"]]
     return fit(bags, seen["label"].to_numpy(np.float32), seed=seed)

@@ -42,5 +42,23 @@ def test_held_out_documents(spark):
     assert len(wrong) <= 2
 
 
+def test_one_passage_of_a_long_text_decides(spark):
+    """Bad documents have one shouted passage among a hundred, anywhere in the text."""
+    texts = []
+    for i in range(240):
+        parts = [words(1000 * i + j, 64) for j in range(60 + i % 60)]
+        if i % 3 == 0:
+            parts[i * 7 % len(parts)] = words(i, 64).upper().replace(" ", "!! ")
+        texts.append(" ".join(parts))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i + 1, int(i % 3 != 0)) for i in range(240)], "doc_id bigint, quality int")
+    model = train(docs, labels)
+    held_out = docs.filter(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    scored = held_out.select("doc_id", quality(F.col("text"), model).alias("p")).collect()
+    assert np.mean([(r.p >= 0.5) == ((r.doc_id - 1) % 3 != 0) for r in scored]) > 0.9
+    assert train(docs, labels, max_passages=900).weights is not None
+    assert train(docs, labels, max_passages=10).weights is None
+
+
 def test_without_both_labels_all_documents_score_alike():
     assert fit([], np.array([])).score("text") == fit([passages("a")], np.array([1.0])).score(None) == 0.5
