@@ -33,7 +33,7 @@ GROUP_BLOCKS = range_coder.LANES
 #: Id after each document.
 END = 0
 #: Pieces of text after which a worker forgets those that it has not met lately; it holds up to twice as many.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Unicode white space, which is less than what Python's own pattern for it takes in.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level tokenizers never join characters across these pieces.
