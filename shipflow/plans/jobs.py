@@ -8,13 +8,16 @@ session's shared checkpoint folder and return their main table.
 
 from __future__ import annotations
 
+import os
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow.functions.timestamps import wallclock_seconds
 from shipflow.operators import (
-    baskets, communities, counts, delivery_model, graph_algorithms, history, industry, landing, links, neighbourhoods,
-    parties, quality, road_load, sheets, spreading, supply_chains, timeseries,
+    baskets, communities, counts, delivery_model, forecasts, graph_algorithms, history, industry, landing, links,
+    neighbourhoods, parties, pseudonyms, quality, road_load, sheets, spreading, supply_chains, timeseries,
 )
 from shipflow.plans import writers
 from shipflow.schema import ATTRIBUTES, LOG_FIELDS
@@ -446,6 +449,31 @@ def estimate_delivery_times(spark: SparkSession, root: str, since: str = "2017-1
     return estimated.select("transc_id", "est_hours")
 
 
+def forecast_city_volume(spark: SparkSession, root: str, first: date = date(2017, 12, 1),
+                         last: date = date(2017, 12, 31)) -> DataFrame:
+    """Expected shipments per sender city and day, learnt from the days before ``first``.
+
+    The model is stored, with its error beside that of repeating the last week.
+    """
+    out = fresh_dir(spark, "forecast_city_volume")
+    volumes = written(forecasts.daily_volumes(_log(spark, root)), "daily-volumes")
+    forecasts.learn_volumes(volumes, first).write.parquet(f"{out}/model")
+    expected = forecasts.forecast(spark.read.parquet(f"{out}/model"), first, last)
+    forecasts.forecast_error(expected, volumes, first).write.json(f"{out}/error")
+    return expected
+
+
+def shareable_log(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """The log for outsiders; which id has which pseudonym is written to another folder, for the owner only.
+
+    The same ``secret`` gives the same pseudonyms again.  Without one they are
+    new in every run and can't be repeated.
+    """
+    log, keys = _log(spark, root), pseudonyms.secret_keys(spark, secret or os.urandom(32))
+    pseudonyms.party_pseudonyms(log, keys).write.parquet(fresh_dir(spark, "owner-only-pseudonyms"))
+    return written(pseudonyms.shareable_log(log, keys), "shareable-log")
+
+
 def shipment_star(spark: SparkSession, root: str) -> DataFrame:
     """The log as typed warehouse tables; returns the shipments."""
     stored = writers.write_shipment_star(_log(spark, root), fresh_dir(spark, "shipment_star"))
