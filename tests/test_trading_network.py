@@ -190,3 +190,9 @@ def test_no_shipments(spark):
     for job in (spreading.trade_cycles, communities.trading_communities, neighbourhoods.network_core,
                 neighbourhoods.closed_triangles, neighbourhoods.downstream_reach):
         assert job(log).collect() == []
+
+
+def test_only_parties_that_lost_support_count_again(spark):
+    pairs = spark.createDataFrame([(a, b) for a, b in ["ab", "bc", "cd"] for a, b in ((a, b), (b, a))], "id string, other string")
+    cores = spark.createDataFrame([("a", 1, 2), ("b", 2, 2), ("c", 2, 2), ("d", 1, 1)], "id string, core bigint, before bigint")
+    assert [r.id for r in neighbourhoods._unsupported(pairs, cores).collect()] == ["b"]
