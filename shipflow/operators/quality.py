@@ -1,7 +1,8 @@
 """Data-quality reports on the shipment log: repeats, empty fields, bad times.
 
 Rows are compared on all 24 columns exactly; NULL equals NULL and differs
-from ''.  Every report is one scan with map-side aggregation.
+from ''.  Whole rows are wide, so only those whose
+hash occurs more than once are brought together and compared.
 """
 
 from __future__ import annotations
@@ -12,11 +13,31 @@ from pyspark.sql import functions as F
 from shipflow.functions.text import blank_if_null
 from shipflow.functions.timestamps import TIMESTAMP_PATTERN, wallclock_seconds
 from shipflow.schema import LOG_FIELDS
+from shipflow.session import written
+
+#: Most hashes of repeated rows that are sent to every worker (some 60 bytes each).
+SENT_HASHES = 4_000_000
+
+
+def _by_repeated_hash(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log rows that are surely unlike all others, and the rest, which holds every repeated row.
+
+    If too many hashes are repeated to send them around, all rows are in the rest.
+    """
+    rows = log.select(*LOG_FIELDS)
+    row_hash = F.xxhash64(*LOG_FIELDS)
+    repeated = written(rows.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("n"))
+                       .filter("n > 1").select("row_hash"), "repeated-hashes")
+    if repeated.count() > SENT_HASHES:
+        return rows.filter(F.lit(False)), rows
+    hashed, repeated = rows.withColumn("row_hash", row_hash), F.broadcast(repeated)
+    return tuple(hashed.join(repeated, "row_hash", how).select(*LOG_FIELDS) for how in ("left_anti", "left_semi"))
 
 
 def distinct_log_rows(log: DataFrame) -> DataFrame:
     """One row per distinct log row, columns exactly as stored."""
-    return log.select(*LOG_FIELDS).distinct()
+    single, others = _by_repeated_hash(log)
+    return single.unionByName(others.distinct())
 
 
 def repeated_log_rows(log: DataFrame) -> DataFrame:
