@@ -23,7 +23,7 @@ from shipflow.operators.parties import graph_nodes, party_roles
 from shipflow.operators.quality import distinct_log_rows
 from shipflow.operators.sheets import share_of_total, share_order
 from shipflow.schema import PARTY_FIELDS, TRAFFIC_DIMENSIONS
-from shipflow.session import reliable_checkpoint
+from shipflow.session import reliable_checkpoint, written
 from shipflow.sources.csv_files import read_count_file, write_csv
 from shipflow.sources.log_text import land_lines, log_file_lines, quarantine_lines
 
@@ -143,7 +143,7 @@ def write_shipment_star(log: DataFrame, out_dir: str, mode: str = "errorifexists
     in ``unread_times``.  Returns the shipments as read back.
     """
     spark, out = log.sparkSession, out_dir.rstrip("/")
-    rows = reliable_checkpoint(distinct_log_rows(log))
+    rows = written(distinct_log_rows(log), "distinct-log")
     shipped = text_instant("ship_timestamp")
     shipments = rows.select(
         "transc_id", "src_id", "trg_id", F.timestamp_seconds(shipped).alias("shipped_at"),
