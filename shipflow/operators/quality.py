@@ -42,8 +42,9 @@ def distinct_log_rows(log: DataFrame) -> DataFrame:
 
 def repeated_log_rows(log: DataFrame) -> DataFrame:
     """Rows occurring two or more times, with their number of ``copies``."""
+    _, others = _by_repeated_hash(log)
     return (
-        log.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+        others.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
 
