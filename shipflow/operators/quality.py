@@ -51,12 +51,11 @@ def repeated_log_rows(log: DataFrame) -> DataFrame:
 
 def repeated_transactions(log: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows: ``rows`` and ``distinct_rows`` among them."""
-    per_row = log.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_row.groupBy(blank_if_null("transc_id").alias("transc_id"))
-        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("rows") >= 2)
-    )
+    transaction = blank_if_null("transc_id").alias("transc_id")
+    rows = log.groupBy(transaction).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= 2)
+    surplus = repeated_log_rows(log).groupBy(transaction).agg(F.sum(F.col("copies") - 1).alias("surplus"))
+    return rows.join(surplus, "transc_id", "left").select(
+        "transc_id", "rows", (F.col("rows") - F.coalesce("surplus", F.lit(0))).alias("distinct_rows"))
 
 
 def empty_field_profile(log: DataFrame) -> DataFrame:
