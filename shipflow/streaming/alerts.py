@@ -1,8 +1,9 @@
 """Alerts for shipments that are not delivered in time, raised while events arrive.
 
-Each shipment on the road is one entry of keyed state with a timer on event
-time.  A delivery removes the entry; otherwise the timer raises the alert as soon
-as any later event has arrived.  State and progress are in the query's
+Shipments on the road are kept in keyed state, in groups by a hash of their id,
+each with a timer on event time for its next due shipment.  A delivery removes
+the entry; otherwise the timer raises the alert as soon as any later event has
+arrived.  State and progress are in the query's
 checkpoint and alerts go to a file sink that commits with it, so a stop, a
 crash or a replay neither loses nor repeats one.
 """
@@ -23,8 +24,11 @@ from shipflow.functions.timestamps import wallclock_seconds
 #: A shipment's events: kind is 'sent' or 'delivered', and the times are UTC.
 EVENTS_SCHEMA = "transc_id string, src_id string, trg_id string, business string, kind string, at timestamp"
 ALERTS_SCHEMA = "transc_id string, src_id string, trg_id string, due_at timestamp"
-_STATE = "src_id string, trg_id string, due bigint"
+_COLUMNS = ["transc_id", "src_id", "trg_id", "due"]
 _FOUND = "transc_id string, src_id string, trg_id string, due bigint"
+_STATE = "transc_id array<string>, src_id array<string>, trg_id array<string>, due array<bigint>"
+#: Groups of shipments that are followed together; a call per shipment would cost far more than its events.
+GROUPS = 1024
 
 
 def allowances(shipments: DataFrame, before: str) -> DataFrame:
@@ -41,32 +45,25 @@ def allowances(shipments: DataFrame, before: str) -> DataFrame:
 
 
 def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one shipment: its entry holds when it is due, in seconds."""
-    def alert(src_id: str, trg_id: str, due: int) -> pd.DataFrame:
-        return pd.DataFrame({"transc_id": [key[0]], "src_id": [src_id], "trg_id": [trg_id], "due": [due]})
-
-    if state.hasTimedOut:
-        entry = state.get
-        state.remove()
-        yield alert(*entry)
-        return
-    entry, delivered = state.getOption, []
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            if row.kind == "delivered":
-                delivered.append(row.seconds)
-            elif entry is None:
-                entry = (row.src_id, row.trg_id, int(row.seconds + row.allowed))
-    if entry is None:
-        return
-    if not delivered:
-        state.update(entry)
-        state.setTimeoutTimestamp(entry[2] * 1000)
-        return
-    if state.exists:
+    """Follow the shipments of one group: its state lists those on the road and when they are due, in seconds."""
+    road = pd.DataFrame(dict(zip(_COLUMNS, state.get if state.exists else [[]] * len(_COLUMNS), strict=True)), dtype=object)
+    if not state.hasTimedOut:
+        events = pd.concat(frames)
+        delivered = events["kind"] == "delivered"
+        sent = events[~delivered].assign(due=lambda e: e["seconds"] + e["allowed"])
+        first = events[delivered].groupby("transc_id", dropna=False, as_index=False)["seconds"].min()
+        road = pd.concat([road, sent[_COLUMNS].astype(object)]).drop_duplicates("transc_id").merge(first, "left", "transc_id")
+        yield road.loc[road["seconds"] > road["due"].astype("int64"), _COLUMNS].astype({"due": "int64"})
+        road = road.loc[road["seconds"].isna(), _COLUMNS]
+    road = road.astype({"due": "int64"})
+    passed = road["due"] * 1000 < state.getCurrentWatermarkMs()
+    yield road[passed]
+    road = road[~passed]
+    if not road.empty:
+        state.update(tuple(road[c].tolist() for c in _COLUMNS))
+        state.setTimeoutTimestamp(int(road["due"].min()) * 1000)
+    elif state.exists:
         state.remove()
-    if min(delivered) > entry[2]:
-        yield alert(*entry)
 
 
 def overdue(events: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -79,8 +76,9 @@ def overdue(events: DataFrame, allowed: DataFrame) -> DataFrame:
     """
     # Events of the latest time seen may go on arriving; all times are whole seconds.
     timed = events.withWatermark("at", "1 millisecond").join(allowed, "business")
-    found = (timed.select("transc_id", "src_id", "trg_id", "kind", "at", "allowed", F.unix_seconds("at").alias("seconds"))
-             .groupBy("transc_id")
+    group = F.pmod(F.xxhash64("transc_id"), F.lit(GROUPS)).alias("shipments")
+    found = (timed.select(group, "transc_id", "src_id", "trg_id", "kind", "at", "allowed", F.unix_seconds("at").alias("seconds"))
+             .groupBy("shipments")
              .applyInPandasWithState(_watch, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
     return found.select("transc_id", "src_id", "trg_id", F.timestamp_seconds("due").alias("due_at"))
 

@@ -61,3 +61,10 @@ def test_allowances_are_whole_hours(spark):
     found = {r.business: r.allowed for r in alerts.allowances(log, "2017-08-01 00:00:00").collect()}
     assert found == {"a": 3 * HOUR, "b": 2 * HOUR, "d": 0, "": HOUR}
     assert alerts.allowances(log, "2017-07-01 00:00:00").count() == 0
+
+
+def test_shipments_followed_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(alerts, "GROUPS", 1)
+    waves = [[("a", "x", "sent", START), ("b", "x", "sent", START), ("c", "x", "sent", START + 1)],
+             [("b", "x", "delivered", START + HOUR), ("d", "x", "sent", START + HOUR + 1)], [("c", "x", "delivered", START + HOUR + 2)]]
+    assert run(spark, scratch, waves, {"x": HOUR}) == [[], [("a", START + HOUR)], [("a", START + HOUR), ("c", START + HOUR + 1)]]
