@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.operators.links import graph_links
-from shipflow.operators.parties import choose, graph_nodes, party_candidates, versions
-from shipflow.session import reliable_checkpoint
+from shipflow.operators.parties import party_candidates
+from shipflow.schema import ATTRIBUTES
+from shipflow.session import written
 
 
 def partner_features(log: DataFrame, nodes: DataFrame) -> DataFrame:
     """(id, feature, w): partner fine industries by direction, weighted by shipments."""
     lv3 = nodes.select("id", "industry_lv3")
-    links = graph_links(log)
+    links = written(graph_links(log), "party-links")
     out_side = (
         links.join(lv3.withColumnRenamed("id", "trg_id"), "trg_id")
         .select(F.col("src_id").alias("id"),
@@ -129,10 +130,15 @@ def infer_blank_industry(log: DataFrame, alpha: float = 1.0, strength: float = 1
     node rule picks one.  Otherwise it is predicted, with the winning log score,
     and NULL when no party of the same coarse industry has a known one.
     """
-    chosen = graph_nodes(log)
-    named = choose(versions(party_candidates(log).filter(F.col("industry_lv3") != "")), ["id"], with_role=True)
+    # Both rows of a party come from one aggregate, so the log is brought together once.
+    row = F.struct("role", *ATTRIBUTES)
+    seen = party_candidates(log).groupBy("id", *ATTRIBUTES).agg(F.min("role").alias("role"))
+    best = written(seen.groupBy("id").agg(
+        F.min(row).alias("chosen"), F.min(F.when(F.col("industry_lv3") != "", row)).alias("named")), "party-rows")
+    chosen = best.select("id", *[F.col(f"chosen.{a}") for a in ATTRIBUTES])
     # Parties with their best row that names a fine industry, or else their chosen row.
-    nodes = reliable_checkpoint(named.unionByName(chosen.join(named, "id", "left_anti")))
+    nodes = written(best.select("id", F.coalesce("named", "chosen").alias("row")).select("id", *[F.col(f"row.{a}") for a in ATTRIBUTES]),
+                    "party-industries")
     features = partner_features(log, nodes)
     labelled = nodes.filter(F.col("industry_lv3") != "")
     blank = nodes.filter(F.col("industry_lv3") == "").select("id", "industry_lv1", "industry_lv2")

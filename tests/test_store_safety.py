@@ -9,6 +9,7 @@ from shipflow.operators import graph_algorithms, industry, timeseries
 from shipflow.plans.increments import link_store
 from shipflow.sources.tables import read_table, shipment_log
 from shipflow.streaming import landing
+from test_plans import plan
 
 
 def test_lost_stream_checkpoint_is_refused(spark, scratch):
@@ -58,3 +59,8 @@ def test_a_party_keeps_the_fine_industry_its_own_rows_name(spark):
     assert set(got) == {"a", "c"}
     assert got["a"].industry_lv3 == "Bread" and got["a"].score is None
     assert got["c"].industry_lv3 in ("Bread", "Fish") and got["c"].score is not None
+
+
+def test_industries_come_from_one_pass_over_the_parties(spark):
+    # The result is made of written tables alone; the log is not read for it again.
+    assert "src_coop_month" not in plan(industry.infer_blank_industry(make_log(spark, [{"src_id": "a", "src_industry_lv3": ""}])))
