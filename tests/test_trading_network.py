@@ -13,7 +13,9 @@ import pytest
 from log_samples import data_dir, make_log
 from shipflow.operators import baskets, communities, neighbourhoods, spreading
 from shipflow.plans import jobs
+from shipflow.session import written
 from shipflow.sources.tables import read_table
+from test_plans import plan
 
 
 def rows_of(spark, folder, table):
@@ -196,3 +198,9 @@ def test_only_parties_that_lost_support_count_again(spark):
     pairs = spark.createDataFrame([(a, b) for a, b in ["ab", "bc", "cd"] for a, b in ((a, b), (b, a))], "id string, other string")
     cores = spark.createDataFrame([("a", 1, 2), ("b", 2, 2), ("c", 2, 2), ("d", 1, 1)], "id string, core bigint, before bigint")
     assert [r.id for r in neighbourhoods._unsupported(pairs, cores).collect()] == ["b"]
+
+
+def test_communities_broadcast_no_parties(spark):
+    nodes = spark.createDataFrame([("a", 1, "a"), ("b", 1, "b")], "id string, k bigint, community string")
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "a string, b string, w bigint")
+    assert "Broadcast" not in plan(communities._moved(written(nodes, "nodes"), written(links, "links"), 2, 1))
