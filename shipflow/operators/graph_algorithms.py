@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shipflow.functions.text import blank_if_null
 from shipflow.operators.links import graph_links, id_roles
 from shipflow.schema import SENDER_ROLE
-from shipflow.session import reliable_checkpoint
+from shipflow.session import bucketed, reliable_checkpoint
 
 MAX_ROUNDS = 200
 
@@ -155,13 +155,19 @@ def party_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     """
     links = graph_links(log)
     out_weight = links.groupBy("src_id").agg(F.sum("count").alias("w_out"))
-    moves = reliable_checkpoint(
-        links.join(out_weight, "src_id")
-        .select("src_id", "trg_id", (F.col("count") / F.col("w_out")).alias("p")))
+    moves = links.join(out_weight, "src_id").select("src_id", "trg_id", (F.col("count") / F.col("w_out")).alias("p"))
     nodes = reliable_checkpoint(id_roles(log).select("id"))
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
+    with bucketed(moves, "src_id", "moves") as kept:
+        x = _settled(nodes, kept, n, damping, tolerance, rounds_per_check)
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+
+
+def _settled(nodes: DataFrame, moves: DataFrame, n: int, damping: float, tolerance: float, rounds_per_check: int) -> DataFrame:
+    """(id, rank) before the division by their sum, once a round changes them by less than ``tolerance``."""
     base = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
@@ -185,11 +191,8 @@ def party_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
         )
         if change is None or change < tolerance:
-            break
-    else:
-        raise RuntimeError(f"ranks still change by {change} after {MAX_ROUNDS * rounds_per_check} steps")
-    total = x.agg(F.sum("rank")).first()[0]
-    return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+            return x
+    raise RuntimeError(f"ranks still change by {change} after {MAX_ROUNDS * rounds_per_check} steps")
 
 
 _DISTINCT_EDGES_SQL = """e AS (SELECT DISTINCT coalesce(src_id, '') AS s, coalesce(trg_id, '') AS t FROM shipment_log
