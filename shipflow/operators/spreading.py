@@ -14,6 +14,9 @@ from shipflow.functions.text import blank_if_null
 from shipflow.functions.timestamps import wallclock_seconds
 from shipflow.session import written
 
+#: Rounds of labels between two writes.
+ROUNDS_AT_ONCE = 4
+
 
 def spread(start: DataFrame, links: DataFrame, passed: Column) -> DataFrame:
     """(id, label): the smallest label that reaches each id from ``start`` (id, label).
@@ -59,9 +62,12 @@ def recall_trace(log: DataFrame, goods: str, sent_before: str) -> DataFrame:
 
 
 def _without_ends(links: DataFrame, steps: int = 2) -> DataFrame:
-    """``links`` without those that cannot be on a cycle because they start or end a chain."""
+    """``links`` without most of those that cannot be on a cycle because they start or end a chain.
+
+    It stops once a pass finds few of them, so a long chain does not cost a pass for each link.
+    """
     n, before = links.count(), None
-    while n != before:
+    while before is None or n < 0.8 * before:
         for _ in range(steps):
             senders = links.select(F.col("src").alias("trg")).distinct()
             links = links.join(senders, "trg", "left_semi")
@@ -71,31 +77,43 @@ def _without_ends(links: DataFrame, steps: int = 2) -> DataFrame:
     return links
 
 
+def _least_ends(links: DataFrame) -> DataFrame:
+    """(id, first, last): the smallest ids that lead to each party, and that it leads to, itself included.
+
+    Both are found in the same rounds: ``back`` tells in which direction a label goes.
+    """
+    ways = F.array(*[F.struct(F.lit(back).alias("back"), F.col(a).alias("id"), F.col(b).alias("next"))
+                     for back, a, b in [(False, "src", "trg"), (True, "trg", "src"), (False, "src", "src"),
+                                        (True, "src", "src"), (False, "trg", "trg"), (True, "trg", "trg")]])
+    steps = written(links.select(F.inline(ways)).distinct(), "steps")
+    labels = steps.filter("id = next").select("back", "id", F.col("id").alias("label"))
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            labels = steps.join(labels.select("back", "id", "label"), ["back", "id"]).groupBy("back", F.col("next").alias("id")).agg(
+                F.min("label").alias("label"), F.min(F.when(F.col("id") == F.col("next"), F.col("label"))).alias("before"))
+        labels = written(labels, "labels")
+        if labels.filter("label < before").isEmpty():
+            return labels.groupBy("id").agg(F.min(F.when(~F.col("back"), F.col("label"))).alias("first"),
+                                            F.min(F.when(F.col("back"), F.col("label"))).alias("last"))
+
+
 def trade_cycles(log: DataFrame) -> DataFrame:
     """(id, cycle, parties): groups of two or more parties whose goods can come back to them.
 
     These are the strongly connected components of the links.  Every party
-    takes the smallest id that leads to it; those of its parties that lead back
-    to that id are a whole component.  It is set aside, and the rest starts over.
+    takes the smallest id that leads to it and the smallest that it leads to.
+    If they are the same, the party is in that id's group.  Parties of one group
+    agree in both, so only links between parties that agree are looked at again.
     ``cycle`` is the smallest id of the group.
     """
     src, trg = blank_if_null("src_id"), blank_if_null("trg_id")
-    links = written(log.select(src.alias("src"), trg.alias("trg")).filter("src <> trg").distinct(), "links")
-    found = []
-    while True:
-        links = _without_ends(links)
-        if links.isEmpty():
-            break
-        coloured = spread(links.select(F.col("src").alias("id"), F.col("src").alias("label")), links, F.col("label"))
-        colour = lambda side: coloured.select(F.col("id").alias(side), F.col("label").alias(f"{side}_colour"))
-        inner = written(links.join(colour("src"), "src").join(colour("trg"), "trg").filter("src_colour = trg_colour")
-                        .select(F.col("trg").alias("src"), F.col("src").alias("trg")), "links")
-        found.append(spread(coloured.filter("id = label"), inner, F.col("label")))
-        gone = found[-1].select("id")
-        links = written(links.join(gone.withColumnRenamed("id", "src"), "src", "left_anti")
-                        .join(gone.withColumnRenamed("id", "trg"), "trg", "left_anti"), "links")
-    groups = log.sparkSession.createDataFrame([], "id string, label string")
-    for group in found:
-        groups = groups.unionByName(group)
+    links = _without_ends(written(log.select(src.alias("src"), trg.alias("trg")).filter("src <> trg").distinct(), "links"))
+    groups = links.select(F.col("src").alias("id"), F.col("src").alias("label")).filter(F.lit(False))
+    while not links.isEmpty():
+        ends = written(_least_ends(links), "ends")
+        groups = groups.unionByName(ends.filter("first = last").select("id", F.col("first").alias("label")))
+        open_ends = ends.filter("first <> last")
+        end = lambda side: open_ends.select(F.col("id").alias(side), "first", "last")
+        links = written(links.join(end("src"), "src").join(end("trg"), ["trg", "first", "last"]).select("src", "trg"), "links")
     sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("parties")).filter("parties > 1")
     return groups.join(sizes, "label").select("id", F.col("label").alias("cycle"), "parties")

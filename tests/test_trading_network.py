@@ -65,6 +65,15 @@ def test_small_cycles(spark):
     assert spreading.trade_cycles(log.filter("src_id = 'g'")).collect() == []
 
 
+def test_long_cycles_take_few_writes(spark, monkeypatch):
+    writes, written = [], spreading.written
+    monkeypatch.setattr(spreading, "written", lambda df, name: writes.append(name) or written(df, name))
+    ring = [(f"{i:02}", f"{(i + 1) % 16:02}") for i in range(16)]
+    log = make_log(spark, [{"src_id": a, "trg_id": b} for a, b in ring])
+    assert {tuple(r) for r in spreading.trade_cycles(log).collect()} == {(a, "00", 16) for a, _ in ring}
+    assert len(writes) <= 12
+
+
 def trace(rows, goods, before):
     """Earliest arrivals by always going on from the earliest party not yet done."""
     def at(text):
