@@ -129,6 +129,20 @@ def test_cores_and_triangles(spark, folder):
     assert not got
 
 
+def kept_writes(monkeypatch):
+    """(name, table) of everything that the network queries write from now on."""
+    kept, written = [], neighbourhoods.written
+    monkeypatch.setattr(neighbourhoods, "written", lambda df, name: kept.append((name, written(df, name))) or kept[-1][1])
+    return kept
+
+
+def test_triangles_compare_one_list_per_party(spark, monkeypatch):
+    kept = kept_writes(monkeypatch)
+    log = make_log(spark, [{"src_id": str(a), "trg_id": str(b)} for a, b in combinations(range(12), 2)])
+    assert {tuple(r)[1:] for r in neighbourhoods.closed_triangles(log).collect()} == {(11, 55, 1.0)}
+    assert dict(kept)["links-up"].count() == 11
+
+
 def test_reach(spark):
     following = defaultdict(set)
     links = links_of(rows_of(spark, "sf0.01", "shipment_log"))
