@@ -210,6 +210,14 @@ def test_sets_that_exactly_one_in_ten_got(spark):
     assert baskets.goods_bought_together(make_log(spark, [])).collect() == []
 
 
+def test_only_senders_have_sketches(spark, monkeypatch):
+    kept = kept_writes(monkeypatch)
+    log = make_log(spark, [{"src_id": "b", "trg_id": "a"}] + [{"src_id": "a", "trg_id": str(i)} for i in range(20)])
+    got = {r[0]: tuple(r)[1:] for r in neighbourhoods.downstream_reach(log).collect()}
+    assert got == {"a": (21, 21, 21), "b": (2, 22, 22)} | {str(i): (1, 1, 1) for i in range(20)}
+    assert [table.count() for _, table in kept if "sketch" in table.columns] == [2, 2]
+
+
 def test_no_shipments(spark):
     log = make_log(spark, [])
     for job in (spreading.trade_cycles, communities.trading_communities, neighbourhoods.network_core,
