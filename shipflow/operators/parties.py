@@ -71,14 +71,11 @@ def dedup_receivers(log: DataFrame) -> DataFrame:
 def union_parties(log: DataFrame) -> DataFrame:
     """Deduplicated sender rows and receiver rows stacked, tagged by role.
 
-    A party with both roles appears twice.  Both roles are deduplicated in one
-    aggregate over the candidates of a single scan.
+    A party with both roles appears twice.  Each role has its own scan of its
+    ten columns, so a task never holds the versions of both.
     """
-    chosen = choose(versions(party_candidates(log)), ["role", "id"], with_role=False)
-    return chosen.select(
-        F.when(F.col("role") == SENDER_ROLE, F.lit("sender")).otherwise(F.lit("receiver")).alias("role"),
-        "id", *ATTRIBUTES,
-    )
+    role = lambda name: F.lit(name).alias("role")
+    return dedup_senders(log).select(role("sender"), "*").unionByName(dedup_receivers(log).select(role("receiver"), "*"))
 
 
 def party_roles(log: DataFrame) -> DataFrame:

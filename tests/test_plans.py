@@ -66,6 +66,11 @@ def test_party_roles_scan_once(spark):
     assert scans(plan(links.head_ids(log))) == 1
 
 
+def test_stacked_roles_are_aggregated_apart(spark):
+    log = spark.read.parquet(data_dir("sf0.001") + "/shipment_log.parquet")
+    assert "Generate" not in plan(parties.union_parties(log))
+
+
 def test_reads_only_needed_columns(spark):
     log = spark.read.parquet(data_dir("sf0.001") + "/shipment_log.parquet")
     text = plan(counts.count_by(log, "src_area_city"))
