@@ -17,7 +17,9 @@ def road_load_by_city(log: DataFrame) -> DataFrame:
     A parcel is on the road from its ship time until just before its delivery.
     Every second's departures and arrivals are first summed up; the load at the
     start of a day then follows from the sums of the days before, so no task
-    sees more than one city's seconds of one day, however busy the city.
+    sees more than one city's seconds of one day, however busy the city.  The
+    load at a moment sums all changes up to and including it, so those of the
+    same second, and the load at midnight, need no further summing.
     Days on which nothing is on the road are left out.
     """
     sent, arrived = wallclock_seconds("ship_timestamp"), wallclock_seconds("deliver_timestamp")
@@ -39,7 +41,7 @@ def road_load_by_city(log: DataFrame) -> DataFrame:
         F.when(F.col("later") == 0, F.col("after") - F.col("change")).otherwise(F.col("after")).alias("change"))
     in_day = Window.partitionBy("area_city", "day").orderBy("at")
     return (
-        changes.unionByName(starts).groupBy("area_city", "at").agg(F.sum("change").alias("change"))
+        changes.unionByName(starts)
         .withColumn("day", F.floor(F.col("at") / DAY)).withColumn("load", F.sum("change").over(in_day))
         .groupBy("area_city", "day").agg(F.max(F.struct("load", (-F.col("at")).alias("at"))).alias("most"))
         .filter("most.load > 0")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from log_samples import data_dir
-from shipflow.operators import counts, links, parties, quality, sheets, timeseries
+from shipflow.operators import counts, links, parties, quality, road_load, sheets, timeseries
 from shipflow.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -71,6 +71,12 @@ def test_stacked_roles_are_aggregated_apart(spark):
     assert "Generate" not in plan(parties.union_parties(log))
 
 
+def test_road_load_sums_each_second_once(spark):
+    log = spark.read.parquet(data_dir("sf0.001") + "/shipment_log.parquet")
+    # The sums are used twice: for the load at the start of each day, and within it.
+    assert len(re.findall(r"hashpartitioning\(area_city#\d+, at#\d+L?,", plan(road_load.road_load_by_city(log)))) == 2
+
+
 def test_reads_only_needed_columns(spark):
     log = spark.read.parquet(data_dir("sf0.001") + "/shipment_log.parquet")
     text = plan(counts.count_by(log, "src_area_city"))
