@@ -1,8 +1,8 @@
 """What spreads from party to party along shipments: recalled goods, and goods that come back.
 
-``spread`` is the common loop.  Every party keeps the smallest label that has
-reached it, and only parties whose label just changed pass it on, so a round
-costs as much as there is news.  Each round is written to the shared folder.
+Every party keeps the smallest label that has reached it, until a round brings
+nothing new.  In ``spread`` only parties whose label just changed pass it on.
+Rounds are written to the shared folder, in ``trade_cycles`` several at a time.
 """
 
 from __future__ import annotations
