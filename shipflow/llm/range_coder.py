@@ -45,7 +45,7 @@ class Frequencies:
         order = np.argsort(-levels.astype(np.int16), kind="stable")
         n = int(np.count_nonzero(levels))
         #: Ids by rank, most frequent first, and ranks by id.
-        self.ids = order[:n] if n else np.zeros(1, np.int64)
+        self.ids = order[:n].astype(np.int32) if n else np.zeros(1, np.int32)
         self.ranks = np.zeros(max(len(levels), 1), np.int64)
         self.ranks[order[:n]] = np.arange(n)
         firsts, bits, width = list(range(min(n, SINGLE))), [0] * min(n, SINGLE), SINGLE // PER_OCTAVE
@@ -67,11 +67,13 @@ class Frequencies:
         shares[0] += (1 << WHOLE) - shares.sum()
         self.share = shares.astype(U)
         self.start = (np.cumsum(shares) - shares).astype(U)
-        self.symbol = np.repeat(np.arange(len(shares)), shares)
-        # For coding: share, start, width as a power of two and place in it, by id.
+        # One number holds all that a step needs, so that it is one lookup: share, start, width as a power of two, and
+        # the place in it (by id, for coding) or the first rank (by symbol, for decoding).
+        known = self.share | (self.start << U(17)) | (self.bits << U(33))
         symbol = np.searchsorted(self.first, self.ranks, side="right") - 1
-        self.by_id = (self.share[symbol], self.start[symbol], self.bits[symbol],
-                      (self.ranks - self.first[symbol]).astype(U))
+        self.by_id = known[symbol] | ((self.ranks - self.first[symbol]).astype(U) << U(38))
+        self.by_symbol = known | (self.first.astype(U) << U(38))
+        self.symbol = np.repeat(np.arange(len(shares), dtype=np.uint16), shares)
 
 
 def _odds() -> tuple[np.ndarray, np.ndarray]:
@@ -86,39 +88,75 @@ def _odds() -> tuple[np.ndarray, np.ndarray]:
 
 
 ODDS2, ODDS1 = _odds()
-#: Trust after one more right answer.
-_MORE = np.minimum(np.arange(8) + 1, 7)
+#: Where the part of the order that was right begins, and its width, by 64 times that order plus the index of the odds.
+#: Order 0 begins after the others and has no fixed width.
+BEGINS, WIDTHS = np.concatenate([ODDS2 + ODDS1, ODDS2, 0 * ODDS2]), np.concatenate([0 * ODDS2, ODDS1, ODDS2])
+
+
+def _unpacked(known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Share, start, width as a power of two, and place or first rank."""
+    return known & U(0x1FFFF), (known >> U(17)) & U(0xFFFF), (known >> U(33)) & U(31), known >> U(38)
+
+
+def _followed(ids: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each id of a block (a row) is the one that last followed its context, and how often in a row that held before."""
+    order = np.argsort(context, axis=1, kind="stable")
+    order += np.arange(len(ids))[:, None] * ids.shape[1]
+    own, ids = context.ravel()[order], ids.ravel()[order]
+    same = own[:, 1:] == own[:, :-1]
+    right, trust = np.zeros(ids.shape, bool), np.zeros(ids.shape, np.uint8)
+    right[:, 1:] = same & (ids[:, 1:] == ids[:, :-1])
+    run = right[:, :-1].astype(np.uint8)
+    for back in (1, 2, 4):
+        # Runs of up to 2, 4 and 8 right answers, from those half as long.
+        longer = run.copy()
+        longer[:, back:] += run[:, :-back] * (run[:, back:] == back)
+        run = longer
+    trust[:, 1:] = np.minimum(run, 7) * same
+    found = np.empty(ids.shape, np.uint8)
+    found.ravel()[order] = trust | (right << np.uint8(3))
+    return found >= 8, found & 7
+
+
+def _predicted(ids: np.ndarray) -> np.ndarray:
+    """Index into BEGINS and WIDTHS for each id of the blocks (rows): what ``_Model`` finds step by step."""
+    low = np.zeros((ids.shape[0], ids.shape[1] + 2), np.uint8)
+    low[:, 2:] = ids & (SLOTS - 1)
+    last, before = low[:, 1:-1], low[:, :-2]
+    is2, trust2 = _followed(ids, last * np.uint8(5) + before * np.uint8(37))
+    is1, trust1 = _followed(ids, last)
+    return np.where(is2, np.uint8(128), is1 * np.uint8(64)) + trust2 * np.uint8(8) + trust1
 
 
 class _Model:
-    """What orders 1 and 2 point to in each of n blocks, and how often in a row they were right."""
+    """What orders 2 and 1 (rows) point to in each of n blocks, and how often in a row they were right."""
 
     def __init__(self, n: int):
-        self.base = np.arange(n) * SLOTS
-        self.seen2, self.seen1 = np.zeros(n * SLOTS, np.int32), np.zeros(n * SLOTS, np.int32)
-        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        # Blocks lie next to each other within a slot, so that those of frequent ids stay in the processor's cache.
+        self.base, self.n = np.arange(n) + np.array([[0], [n * SLOTS]]), n
+        self.seen = np.zeros(n * 2 * SLOTS, np.int32)
+        self.last, self.context = np.zeros(n, np.int32), np.zeros((2, n), np.int32)
 
     def keep(self, n: int) -> None:
         """Go on with the first n blocks only."""
-        self.base, self.last, self.before = self.base[:n], self.last[:n], self.before[:n]
+        self.base, self.last, self.context = self.base[:, :n], self.last[:n], self.context[:, :n]
 
     def look(self, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Point to the next ids; returns the widths of ``span`` that orders 2 and 1 get."""
-        self.at1 = self.base + (self.last & (SLOTS - 1))
-        self.at2 = self.base + ((self.last * 5 + self.before) & (SLOTS - 1))
-        entry2, entry1 = self.seen2[self.at2], self.seen1[self.at1]
-        self.trust2, self.trust1 = entry2 & 7, entry1 & 7
-        self.guess2, self.guess1 = (entry2 >> 3) - 1, (entry1 >> 3) - 1
-        state = self.trust2 * 8 + self.trust1
+        self.at = self.base + (self.context & (SLOTS - 1)) * self.n
+        entry = self.seen[self.at]
+        self.trust, self.guess = entry & 7, (entry >> 3) - 1
+        state = self.trust[0] * 8 + self.trust[1]
         part = span >> U(ODDS)
         return part * ODDS2[state], part * ODDS1[state]
 
-    def learn(self, ids: np.ndarray, is2: np.ndarray, is1: np.ndarray) -> None:
-        """``is2`` and ``is1`` say where the id was what each order points to; a wrong one is replaced."""
-        own = (ids + 1) << 3
-        self.seen2[self.at2] = own + _MORE[self.trust2] * is2
-        self.seen1[self.at1] = own + _MORE[self.trust1] * is1
-        self.before, self.last = self.last * 37, ids
+    def learn(self, ids: np.ndarray, is2: np.ndarray) -> None:
+        """``is2`` says where the id was what order 2 points to; what pointed to another id is replaced."""
+        right = self.guess == ids
+        right[0] = is2
+        self.seen[self.at] = ((ids + 1) << 3) + np.minimum(self.trust + 1, 7) * right
+        self.context[0], self.context[1] = ids * 5 + self.last * 37, ids
+        self.last = ids
 
 
 def _in_step(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,30 +187,24 @@ def _encode(blocks: list[np.ndarray], order0: Frequencies) -> list[bytes]:
     sizes = np.array([len(b) for b in blocks])
     order, active = _in_step(sizes)
     steps, n = len(active), len(blocks)
-    ids = np.zeros((n, steps), np.int64)
+    ids = np.zeros((n, steps), np.int32)
     for row, i in zip(ids, order, strict=True):
         row[:len(blocks[i])] = blocks[i]
+    states = np.concatenate([_predicted(ids[i:i + 64]) for i in range(0, n, 64)]).T.copy()
     ids = np.ascontiguousarray(ids.T)
     digits, used = np.zeros((n, steps + 2), np.uint32), np.zeros(n, np.int64)
     lows, spans = np.zeros(n, U), np.full(n, ~U(0))
-    model = _Model(n)
     for step in range(steps):
-        if active[step] < n:
-            n = int(active[step])
-            model.keep(n)
-        low, span = lows[:n], spans[:n]
-        x = ids[step, :n]
-        wide2, wide1 = model.look(span)
-        is2, is1 = model.guess2 == x, model.guess1 == x
-        share, first, bits, place = (values[x] for values in order0.by_id)
-        higher = wide2 + wide1
-        part = (span - higher) >> U(WHOLE)
-        width = (part * share) >> bits
-        start = higher + part * first + width * place
-        start = np.where(is2, U(0), np.where(is1, wide2, start))
-        width = np.where(is2, wide2, np.where(is1, wide1, width))
-        model.learn(x, is2, is1)
-        start += low
+        n = int(active[step])
+        low, span, state = lows[:n], spans[:n], states[step, :n].astype(np.int64)
+        # Where a higher order is right, order 0 adds nothing.
+        share, first, bits, place = _unpacked(order0.by_id[ids[step, :n]] * (state < 64))
+        part = span >> U(ODDS)
+        start, width = part * BEGINS[state], part * WIDTHS[state]
+        part = (span - start) >> U(WHOLE)
+        own = (part * share) >> bits
+        start += part * first + own * place + low
+        width += own
         full = np.flatnonzero(width < _DIGIT)
         a, w = _shifted(start[full], width[full])
         digits[full, used[full]] = a >> U(32)
@@ -199,47 +231,49 @@ def decode(coded: list[bytes], sizes: list[int], order0: Frequencies) -> list[np
 def _decode(coded: list[bytes], sizes: np.ndarray, order0: Frequencies) -> list[np.ndarray]:
     order, active = _in_step(sizes)
     steps, n = len(active), len(coded)
-    digits = np.zeros((n, max([8, *map(len, coded)]) // 4 + 1), U)
+    digits = np.zeros((n, max([8, *map(len, coded)]) // 4 + 1), np.uint32)
     for row, i in zip(digits, order, strict=True):
         own = np.frombuffer(coded[i], "<u4")
         row[:len(own)] = own
     ids = np.zeros((steps, n), np.uint32)
-    used, last = np.full(n, 2), digits.shape[1] - 1
+    following = np.arange(n) * digits.shape[1] + 2
     low, span = np.zeros(n, U), np.full(n, ~U(0))
-    code = (digits[:, 0] << U(32)) | digits[:, 1]
+    code = (digits[:, 0].astype(U) << U(32)) | digits[:, 1]
+    digits = digits.ravel()
     model = _Model(n)
     for step in range(steps):
         if active[step] < n:
             n = int(active[step])
             model.keep(n)
-            low, span, code, used = low[:n], span[:n], code[:n], used[:n]
+            low, span, code, following = low[:n], span[:n], code[:n], following[:n]
         wide2, wide1 = model.look(span)
         ahead = code - low
-        in2 = ahead < wide2
-        in1 = ~in2 & (ahead < wide2 + wide1)
         higher = wide2 + wide1
+        in2, in0 = ahead < wide2, ahead >= higher
         part = (span - higher) >> U(WHOLE)
-        slot = np.minimum((ahead - higher) // part, U((1 << WHOLE) - 1)).astype(np.int64)
-        symbol = order0.symbol[slot]
-        width = (part * order0.share[symbol]) >> order0.bits[symbol]
-        start = higher + part * order0.start[symbol]
-        rank = order0.first[symbol]
-        shared = np.flatnonzero((order0.bits[symbol] > 0) & ~in2 & ~in1)
+        # Where a higher order is right, order 0 gives anything here.
+        symbol = order0.symbol.take(((ahead - higher) // part).astype(np.int64), mode="clip")
+        share, first, bits, rank = _unpacked(order0.by_symbol[symbol])
+        width = (part * share) >> bits
+        start = higher + part * first
+        shared = np.flatnonzero((bits > 0) & in0)
         place = (ahead[shared] - start[shared]) // width[shared]
-        rank[shared] += place.astype(np.int64)
+        rank[shared] += place
         start[shared] += width[shared] * place
         # Damaged data may point anywhere; its checksum tells.
-        x = order0.ids[np.clip(rank, 0, len(order0.ids) - 1)]
-        x = np.where(in2, model.guess2, np.where(in1, model.guess1, x)) & MAX_ID
+        x = order0.ids.take(rank.astype(np.int64), mode="clip")
+        hits = np.flatnonzero(~in0)
+        by2, wide = in2[hits], wide2[hits]
+        x[hits] = np.where(by2, model.guess[0, hits], model.guess[1, hits]) & MAX_ID
+        start[hits], width[hits] = np.where(by2, U(0), wide), np.where(by2, wide, wide1[hits])
+        start += low
         ids[step, :n] = x
-        start = np.where(in2, U(0), np.where(in1, wide2, start)) + low
-        width = np.where(in2, wide2, np.where(in1, wide1, width))
-        model.learn(x, in2, model.guess1 == x)
+        model.learn(x, in2)
         full = np.flatnonzero(width < _DIGIT)
         a, w = _shifted(start[full], width[full])
         start[full], width[full] = a << U(32), w << U(32)
-        code[full] = (code[full] << U(32)) | digits[full, np.minimum(used[full], last)]
-        used[full] += 1
+        code[full] = (code[full] << U(32)) | digits.take(following[full], mode="clip")
+        following[full] += 1
         low, span = start, width
     ids = np.ascontiguousarray(ids.T)
     out = [np.zeros(0, np.uint32)] * len(coded)

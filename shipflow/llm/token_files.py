@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,10 @@ BLOCK_IDS = 1024
 GROUP_BLOCKS = range_coder.LANES
 #: Id after each document.
 END = 0
-#: Pieces of text after which a worker forgets those that it has not met lately; it holds up to twice as many.
-REMEMBERED = 300_000
-#: Unicode white space, which is less than what Python's own pattern for it takes in.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Byte-level tokenizers never join characters across these pieces.
-PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Bytes of known pieces and their ids after which a worker forgets the half that it has not met lately.
+REMEMBERED = 20 << 20
+#: Bytes of text that are encoded together.
+PORTION = 8 << 20
 #: Pieces that such a tokenizer surely cuts in a word and what follows it; an apostrophe may belong to either.
 WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -48,66 +47,150 @@ def _byte_letters() -> dict[int, str]:
     others = [b for b in range(256) if b not in printed]
     return {b: chr(b if b in printed else 256 + others.index(b)) for b in range(256)}
 
+
+def _cuts() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What pairs of neighbouring bytes (256 times the first plus the second) tell about a text's pieces.
+
+    The first table has the pairs between which a piece surely ends.  The second has ASCII white space before anything
+    else: the last of a run of white space is a piece by itself, or a space that belongs to the next word.  The third has
+    the pairs that white space beyond ASCII may begin with.
+    """
+    byte = np.arange(256)
+    space, letter = ((byte >= 9) & (byte <= 13)) | (byte == 32), (byte < 128) & np.isin(byte | 32, range(97, 123))
+    other = (byte < 128) & ~space
+    ends = (np.outer(letter, (byte < 128) & ~letter) | np.outer(other, space) | np.outer(space & (byte != 32), other))
+    wide = np.isin(np.arange(1 << 16), [0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380])
+    return ends.ravel(), np.outer(space, ~space).ravel(), wide
+
+
+ENDS, LAST_SPACE, WIDE = _cuts()
+
+
+def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Pieces that byte-level tokenizers never join characters across, and how many come before each text and after all.
+
+    Most are words with the space before them, or what stands between two words.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    if bounds[0] == bounds[-1]:
+        return pa.array([], pa.string()), np.zeros(len(bounds), np.int64)
+    data, bounds = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+    pairs = data.astype(np.uint16) << 8
+    pairs[:-1] |= data[1:]
+    last = LAST_SPACE[pairs]
+    # The last byte of a text has none after it.
+    last[bounds[1:] - 1] = False
+    last = np.flatnonzero(last)
+    begins = np.append(False, ENDS[pairs])
+    begins[last[~WIDE[pairs[last + 1]]]] = True
+    begins[bounds] = True
+    begins = np.flatnonzero(begins).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.string(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(data)])
+    return pieces, np.searchsorted(begins, bounds)
+
+
 GROUP = ("file int, part int, doc_ids array<bigint>, n_tokens array<bigint>, frequencies binary, "
          "blocks array<struct<n: int, crc32: bigint, data: binary>>")
 
 
 @lru_cache(maxsize=1)
-def tokenizer(definition: str) -> Callable[[str], np.ndarray]:
-    """Function from a text to its ids (uint32), for a tokenizer given as JSON.
+def batch_tokenizer(definition: str) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+    """Function from texts to the ids (uint32) of all, and how many come before each text and after all.
 
-    Strings of special tokens within a text are ordinary text, and none are added.
+    ``definition`` is the tokenizer's JSON.  Strings of special tokens within a
+    text are ordinary text, and none are added.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(definition)
     model.encode_special_tokens = True
-    whole = lambda text: np.array(model.encode(text, add_special_tokens=False).ids, np.uint32)
+    whole = lambda text: array("I", model.encode(text, add_special_tokens=False).ids).tobytes()
     spec = json.loads(definition)
     split = spec.get("pre_tokenizer") or {}
     by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                 and not split.get("add_prefix_space") and not spec.get("normalizer"))
+
+    def lists(texts: pa.StringArray, ids_of: Callable[[str], bytes]) -> pa.ListArray:
+        found = [ids_of(text) for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.uint32)))
+
     if not by_piece:
-        return whole
+        def encode_whole(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+            found = lists(texts, whole)
+            return found.values.to_numpy(), found.offsets.to_numpy()
+        return encode_whole
 
     letters, merged = _byte_letters(), model.model.tokenize
 
     def ids_of(piece: str) -> bytes:
         word = WORD.fullmatch(piece)
         if not word:
-            return array("I", model.encode(piece, add_special_tokens=False).ids).tobytes()
+            return whole(piece)
         found = [t.id for part in word.groups() if part for t in merged(part.encode().decode("latin-1").translate(letters))]
         return array("I", found).tobytes()
 
-    recent: dict[str, bytes] = {}
-    older: dict[str, bytes] = {}
-
-    def encode(text: str) -> np.ndarray:
-        nonlocal recent, older
-        if len(recent) > REMEMBERED:
-            recent, older = {}, recent
-        pieces = PIECE.findall(text)
-        for piece in pieces:
-            if piece not in recent:
-                recent[piece] = older.get(piece) or ids_of(piece)
-        return np.frombuffer(b"".join([recent[p] for p in pieces]), np.uint32)
+    # Pieces met before, their ids, and the number of the call that last met them.
+    known, ids, met, calls = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32())), np.zeros(0, np.int64), 0
+
+    def encode(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal known, ids, met, calls
+        pieces, before = _pieces(texts)
+        # Known pieces come first, so they keep their numbers.
+        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        numbers, new = numbered.indices[len(known):], numbered.dictionary[len(known):]
+        known, ids, calls = numbered.dictionary, pa.concat_arrays([ids, lists(new, ids_of)]), calls + 1
+        met = np.append(met, np.zeros(len(new), np.int64))
+        met[numbers.to_numpy()] = calls
+        found = ids.take(numbers)
+        if known.nbytes + ids.nbytes > REMEMBERED:
+            kept = np.sort(np.argsort(-met, kind="stable")[:len(met) // 2])
+            known, ids, met = known.take(pa.array(kept)), ids.take(pa.array(kept)), met[kept]
+        return found.values.to_numpy(), found.offsets.to_numpy()[before]
     return encode
 
 
+def tokenizer(definition: str) -> Callable[[str], np.ndarray]:
+    """Function from one text to its ids, as ``batch_tokenizer`` finds them; many texts take less time together."""
+    encode = batch_tokenizer(definition)
+    return lambda text: encode(pa.array([text], pa.string()))[0]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], pa.StringArray]]:
+    """Ids and texts of consecutive documents, about PORTION bytes of text at a time."""
+    doc_ids, texts, total = [], [], 0
+    for batch in filter(len, batches):
+        column = batch.column("text").fill_null("").cast(pa.string())
+        ends = total + np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        for last in [*np.flatnonzero(np.diff(ends // PORTION)) + 1, len(column)]:
+            if doc_ids and ends[first] // PORTION > total // PORTION:
+                yield doc_ids, pa.concat_arrays(texts)
+                doc_ids, texts = [], []
+            doc_ids += batch.column("doc_id")[first:last].to_pylist()
+            texts.append(column[first:last])
+            first, total = last, int(ends[last - 1])
+    if doc_ids:
+        yield doc_ids, pa.concat_arrays(texts)
+
+
 def _groups(definition: str):
     """Rows of one file from its documents in order."""
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, file = tokenizer(definition), TaskContext.get().partitionId()
+        encode, file = batch_tokenizer(definition), TaskContext.get().partitionId()
         doc_ids, held, total, part = [], [], 0, 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        for portion, texts in _portions(batches):
+            ids, bounds = encode(texts)
+            for doc_id, first, last in zip(portion, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 doc_ids.append(doc_id)
-                held.append(np.append(encode(text.as_py() or ""), np.uint32(END)))
+                held.append(np.append(ids[first:last], np.uint32(END)))
                 total += len(held[-1])
                 if total >= GROUP_BLOCKS * BLOCK_IDS:
                     yield _group(file, part, doc_ids, held)
                     doc_ids, held, total, part = [], [], 0, part + 1
+            # Idle workers would keep what Arrow has set aside.
+            pa.default_memory_pool().release_unused()
         if held:
             yield _group(file, part, doc_ids, held)
     return groups

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_samples import ODD_TEXTS, documents, words
 from hypothesis import given, settings
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shipflow.llm import range_coder
-from shipflow.llm.token_files import read_tokens, token_digests, tokenized, tokenizer, write_tokens
+from shipflow.llm import range_coder, token_files
+from shipflow.llm.token_files import batch_tokenizer, read_tokens, token_digests, tokenized, tokenizer, write_tokens
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,49 @@ def test_ids_of_pieces_are_those_of_the_text(definition, text):
     assert tokenizer(definition)(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \n\t\xa0\u2003\u3000'.,as1é漢ộ«“"), max_size=12), max_size=6), st.integers(0, 2))
+def test_pieces_are_cut_where_the_tokenizer_cuts(texts, skipped):
+    cut = lambda text: [part for part, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+    pieces, bounds = token_files._pieces(pa.array(texts, pa.string())[skipped:])
+    found = [sum(map(cut, pieces[a:b].to_pylist()), []) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert found == [cut(text) for text in texts[skipped:]]
+
+
+def test_ids_of_texts_encoded_together(definition):
+    whole, texts = Tokenizer.from_str(definition), ["", "one two", " ", "two, one ", "", "one\n\n", "\n«deux» é", ""]
+    ids, bounds = batch_tokenizer(definition)(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_word_is_one_piece_whatever_follows_it():
+    """Words with each mark that may follow them would be many more pieces to merge."""
+    pieces, bounds = token_files._pieces(pa.array(["a word, a word. A word", "", "(word)\n\nword  élan élan"]))
+    assert pieces.to_pylist() == ["a", " word", ",", " a", " word", ".", " A", " word",
+                                  "(word", ")", "\n", "\n", "word", " ", " élan", " élan"]
+    assert bounds.tolist() == [0, 8, 8, 16]
+
+
+def test_forgotten_pieces_are_merged_again(definition, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 2000)
+    batch_tokenizer.cache_clear()
+    encode, whole = batch_tokenizer(definition), Tokenizer.from_str(definition)
+    for seed in [1, 2, 3, 1, 2, 3]:
+        assert encode(pa.array([words(seed, 90)]))[0].tolist() == whole.encode(words(seed, 90), add_special_tokens=False).ids
+
+
+def test_portions_keep_all_documents_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "PORTION", 10)
+    texts = ["abc", None, "d" * 25, "", "e", "fgh", "ijklmn", "o" * 10, None]
+    rows = pa.table({"doc_id": range(9), "text": texts})
+    for size in (1, 2, 4, 9):
+        found = list(token_files._portions(iter([*rows.to_batches(size), *rows[:0].to_batches()])))
+        assert sum((ids for ids, _ in found), []) == list(range(9))
+        assert sum((t.to_pylist() for _, t in found), []) == [t or "" for t in texts]
+        assert 3 < len(found) < 9
+
+
 def test_files_hold_all_documents_in_order(spark, scratch, definition):
     texts = [words(i, 300) for i in range(40)] + ODD_TEXTS + ["<|endoftext|> is ordinary here"]
     encode = tokenizer(definition)
