Parties: collapse repeated versions before looking for the smallest

Symptom: shipment_star spilled to disk while it wrote the party table; each task sorted two wide rows per log row.
Evidence: The plan had no hash aggregate over party versions: they were grouped by keys alone, so Spark dropped that step as redundant. On the log repeated 30 times (7.3 million rows, 1.4 GB heap, event log) this stage spilled 80 MB to disk and 3213 MB of memory, and a task took 227 MB.
Fix: The role of a version is now its smallest one, an aggregate instead of a grouping key, so the hash aggregate stays and only distinct versions are sorted. All users of graph_nodes gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1844 -> 1439 s, shuffle 2.41 -> 2.55 GB, spill 0.69 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 8229 -> 7502 s, shuffle 13.88 -> 14.74 GB, spill 3.18 -> 0.00 GB, read 33.29 -> 33.29 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 1716 -> 1847 s, shuffle 2.40 -> 2.86 GB, spill 0.97 -> 0.00 GB, read 5.50 -> 5.50 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -38,9 +38,9 @@ def party_candidates(log: DataFrame) -> DataFrame:
         _role_struct("src", SENDER_ROLE), _role_struct("trg", RECEIVER_ROLE))))
 
 
-def versions(cands: DataFrame, keys=("id", "role")) -> DataFrame:
-    """Distinct candidate versions with their number of rows ``n``."""
-    return cands.groupBy(*keys, *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
+def versions(cands: DataFrame, keys=("id", "role"), *more: Column) -> DataFrame:
+    """Distinct candidate versions with their number of rows ``n`` and ``more`` aggregates."""
+    return cands.groupBy(*keys, *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"), *more)
 
 
 def choose(vers: DataFrame, keys, with_role: bool) -> DataFrame:
@@ -106,8 +106,13 @@ def party_roles(log: DataFrame) -> DataFrame:
 
 
 def graph_nodes(log: DataFrame) -> DataFrame:
-    """One row per party seen in either role, attributes chosen by the node rule."""
-    return choose(versions(party_candidates(log)), ["id"], with_role=True)
+    """One row per party seen in either role, attributes chosen by the node rule.
+
+    The role is an aggregate of each version, not a key.  With only keys in use,
+    Spark would see no need for the versions and sort all candidates instead.
+    """
+    smallest_role = F.min("role").alias("role")
+    return choose(versions(party_candidates(log), ("id",), smallest_role), ["id"], with_role=True)
 
 
 def head_nodes(log: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from log_samples import data_dir
+from log_samples import data_dir, make_log
 from shipflow.operators import counts, links, parties, quality, road_load, sheets, timeseries
 from shipflow.plans import jobs
 
@@ -66,6 +66,16 @@ def test_party_roles_scan_once(spark):
     assert scans(plan(links.head_ids(log))) == 1
 
 
+def test_nodes_come_from_distinct_versions(spark):
+    rows = [{"src_id": "a", "trg_id": None, "src_area_city": "north", "trg_area_city": None},
+            {"src_id": "b", "trg_id": "a", "src_area_city": "south", "trg_area_city": "east"},
+            {"src_id": "b", "trg_id": "a", "src_area_city": None, "trg_area_city": "north"}]
+    nodes = parties.graph_nodes(make_log(spark, rows + rows[:1]))
+    # Repeated candidates are taken together by a hash aggregate before the smallest is looked for, which needs a sort.
+    assert "partial_min(role#" in plan(nodes)
+    assert sorted((r.id, r.area_city) for r in nodes.collect()) == [("", ""), ("a", "north"), ("b", "")]
+
+
 def test_stacked_roles_are_aggregated_apart(spark):
     log = spark.read.parquet(data_dir("sf0.001") + "/shipment_log.parquet")
     assert "Generate" not in plan(parties.union_parties(log))
