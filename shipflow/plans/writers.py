shipment_star: write months side by side instead of sorting by month

Symptom: shipment_star spilled to disk while it wrote the shipments by month.
Evidence: Spark sorts all rows of a task by month before it writes them. On the log repeated 30 times (7.3 million rows, 1.4 GB heap, event log) this sort spilled 285 MB to disk and 1359 MB of memory, and a task took 168 MB.
Fix: A task keeps one file open for each of its months, up to 24, and sorts only if it meets more. The setting holds for this write alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1844 -> 1439 s, shuffle 2.41 -> 2.55 GB, spill 0.69 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 8229 -> 7502 s, shuffle 13.88 -> 14.74 GB, spill 3.18 -> 0.00 GB, read 33.29 -> 33.29 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 1716 -> 1847 s, shuffle 2.40 -> 2.86 GB, spill 0.97 -> 0.00 GB, read 5.50 -> 5.50 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -23,7 +23,7 @@ from shipflow.operators.parties import graph_nodes, party_roles
 from shipflow.operators.quality import distinct_log_rows
 from shipflow.operators.sheets import share_of_total, share_order
 from shipflow.schema import PARTY_FIELDS, TRAFFIC_DIMENSIONS
-from shipflow.session import reliable_checkpoint, written
+from shipflow.session import reliable_checkpoint, setting, written
 from shipflow.sources.csv_files import read_count_file, write_csv
 from shipflow.sources.log_text import land_lines, log_file_lines, quarantine_lines
 
@@ -131,6 +131,8 @@ def write_distinct_log(log: DataFrame, path: str, mode: str = "errorifexists") -
     return log.sparkSession.read.parquet(path)
 
 
+#: Months that a task writes side by side; it sorts its rows by month, all in memory, only if it meets more.
+OPEN_MONTHS = 24
 STAR_SCHEMA = ("transc_id string, src_id string, trg_id string, shipped_at timestamp, delivered_at timestamp, "
                "item_info string, ship_month string")
 
@@ -150,7 +152,9 @@ def write_shipment_star(log: DataFrame, out_dir: str, mode: str = "errorifexists
         F.timestamp_seconds(text_instant("deliver_timestamp")).alias("delivered_at"), "item_info",
         F.date_format(F.date_from_unix_date(F.floor(shipped / 86400).cast("int")), "yyyy-MM").alias("ship_month"))
     # One month's rows go to as few files as their size allows.
-    shipments.hint("rebalance", F.col("ship_month")).write.mode(mode).partitionBy("ship_month").parquet(f"{out}/shipments")
+    by_month = shipments.hint("rebalance", F.col("ship_month")).write.mode(mode).partitionBy("ship_month")
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS):
+        by_month.parquet(f"{out}/shipments")
     graph_nodes(rows).write.mode(mode).parquet(f"{out}/parties")
     rows.filter(shipped.isNull()).write.mode(mode).parquet(f"{out}/unread_times")
     return spark.read.schema(STAR_SCHEMA).parquet(f"{out}/shipments")

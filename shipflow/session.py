@@ -64,3 +64,17 @@ def bucketed(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
         yield spark.table(table)
     finally:
         spark.sql(f"DROP TABLE {table}")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Setting ``name`` of the session is ``value`` within the ``with`` block, and as before after it."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

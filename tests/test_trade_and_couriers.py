@@ -3,6 +3,7 @@
 import datetime
 import statistics
 
+import pytest
 from log_samples import data_dir, make_log
 
 from shipflow.operators import delivery_model, supply_chains
@@ -45,6 +46,16 @@ def test_star_keeps_rows_with_unreadable_times(spark, scratch):
     assert spark.read.parquet(scratch + "/star/unread_times").count() == 2
 
 
+@pytest.mark.parametrize("open_months", [writers.OPEN_MONTHS, 2])
+def test_star_with_more_months_than_a_task_keeps_open(spark, scratch, monkeypatch, open_months):
+    monkeypatch.setattr(writers, "OPEN_MONTHS", open_months)
+    times = [f"2017-{1 + i % 5:02d}-01 10:00:00" for i in range(20)] + [None]
+    log = make_log(spark, [{"ship_timestamp": t, "transc_id": str(i)} for i, t in enumerate(times)])
+    stored = writers.write_shipment_star(log, scratch + "/star")
+    assert sorted((int(r.transc_id), r.ship_month) for r in stored.collect()) == [(i, t and t[:7]) for i, t in enumerate(times)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_text_log_files(spark, scratch):
     """Windows line ends, a header, short lines and a file in a folder whose name has a space."""
     import pathlib
