@@ -45,25 +45,33 @@ def allowances(shipments: DataFrame, before: str) -> DataFrame:
 
 
 def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow the shipments of one group: its state lists those on the road and when they are due, in seconds."""
-    road = pd.DataFrame(dict(zip(_COLUMNS, state.get if state.exists else [[]] * len(_COLUMNS), strict=True)), dtype=object)
+    """Follow the shipments of one group: its state lists those on the road and when they are due, in seconds.
+
+    A group has few events in a batch: plain Python takes less time for them than steps on whole columns.
+    """
+    road = {shipment[0]: shipment for shipment in zip(*state.get, strict=True)} if state.exists else {}
+    found, delivered = [], {}
     if not state.hasTimedOut:
-        events = pd.concat(frames)
-        delivered = events["kind"] == "delivered"
-        sent = events[~delivered].assign(due=lambda e: e["seconds"] + e["allowed"])
-        first = events[delivered].groupby("transc_id", dropna=False, as_index=False)["seconds"].min()
-        road = pd.concat([road, sent[_COLUMNS].astype(object)]).drop_duplicates("transc_id").merge(first, "left", "transc_id")
-        yield road.loc[road["seconds"] > road["due"].astype("int64"), _COLUMNS].astype({"due": "int64"})
-        road = road.loc[road["seconds"].isna(), _COLUMNS]
-    road = road.astype({"due": "int64"})
-    passed = road["due"] * 1000 < state.getCurrentWatermarkMs()
-    yield road[passed]
-    road = road[~passed]
-    if not road.empty:
-        state.update(tuple(road[c].tolist() for c in _COLUMNS))
-        state.setTimeoutTimestamp(int(road["due"].min()) * 1000)
+        for events in frames:
+            shipments = zip(*(events[c].tolist() for c in _COLUMNS), strict=True)
+            for shipment, is_delivery in zip(shipments, events["delivered"].tolist(), strict=True):
+                transc_id, *_, due = shipment
+                if is_delivery:
+                    delivered[transc_id] = min(due, delivered.get(transc_id, due))
+                else:
+                    road.setdefault(transc_id, shipment)
+        arrived = [(road.pop(transc_id), at) for transc_id, at in delivered.items() if transc_id in road]
+        found = [shipment for shipment, at in arrived if at > shipment[-1]]
+    watermark = state.getCurrentWatermarkMs()
+    found += [shipment for shipment in road.values() if shipment[-1] * 1000 < watermark]
+    waiting = [shipment for shipment in road.values() if shipment[-1] * 1000 >= watermark]
+    if waiting:
+        state.update(tuple(map(list, zip(*waiting, strict=True))))
+        state.setTimeoutTimestamp(min(shipment[-1] for shipment in waiting) * 1000)
     elif state.exists:
         state.remove()
+    if found:
+        yield pd.DataFrame(found, columns=_COLUMNS)
 
 
 def overdue(events: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -77,7 +85,10 @@ def overdue(events: DataFrame, allowed: DataFrame) -> DataFrame:
     # Events of the latest time seen may go on arriving; all times are whole seconds.
     timed = events.withWatermark("at", "1 millisecond").join(allowed, "business")
     group = F.pmod(F.xxhash64("transc_id"), F.lit(GROUPS)).alias("shipments")
-    found = (timed.select(group, "transc_id", "src_id", "trg_id", "kind", "at", "allowed", F.unix_seconds("at").alias("seconds"))
+    delivered = F.col("kind").eqNullSafe("delivered")
+    # A delivery is given with its own time as ``due``.
+    due = F.unix_seconds("at") + F.when(delivered, 0).otherwise(F.col("allowed"))
+    found = (timed.select(group, "transc_id", "src_id", "trg_id", "at", due.alias("due"), delivered.alias("delivered"))
              .groupBy("shipments")
              .applyInPandasWithState(_watch, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
     return found.select("transc_id", "src_id", "trg_id", F.timestamp_seconds("due").alias("due_at"))

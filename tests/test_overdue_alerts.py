@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, datetime
 
+import pandas as pd
 from log_samples import make_log
 from shipflow.streaming import alerts
 
@@ -68,3 +69,35 @@ def test_shipments_followed_together(spark, scratch, monkeypatch):
     waves = [[("a", "x", "sent", START), ("b", "x", "sent", START), ("c", "x", "sent", START + 1)],
              [("b", "x", "delivered", START + HOUR), ("d", "x", "sent", START + HOUR + 1)], [("c", "x", "delivered", START + HOUR + 2)]]
     assert run(spark, scratch, waves, {"x": HOUR}) == [[], [("a", START + HOUR)], [("a", START + HOUR), ("c", START + HOUR + 1)]]
+
+
+class State(list):
+    """What a group keeps between batches, and when it wants to be called."""
+    hasTimedOut, watermark, timer = False, 0, None
+    exists, get = property(bool), property(list)
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, at):
+        self.timer = at
+
+    def update(self, value):
+        self[:] = value
+
+    def remove(self):
+        self.clear()
+
+
+def test_odd_events_of_a_group():
+    """No id, repeated and unknown ids; a group without alerts returns no rows at all."""
+    state, columns = State(), ["transc_id", "src_id", "trg_id", "due", "delivered"]
+    watch = lambda *rows: [tuple(r) for f in alerts._watch((1,), iter([pd.DataFrame(rows, columns=columns)]), state) for r in f.itertuples(index=False)]
+    frames = alerts._watch((1,), iter([pd.DataFrame([(None, "a", None, 10, False), ("x", "b", "c", 20, False)], columns=columns)]), state)
+    assert list(frames) == [] and state.timer == 10_000
+    assert watch(("x", "other", "c", 5, False), ("unknown", "b", "c", 1, True)) == []
+    assert watch((None, "a", None, 12, True), (None, "a", None, 10, True)) == [] and state.timer == 20_000
+    assert watch(("x", "b", "c", 25, True), ("x", "b", "c", 21, True)) == [("x", "b", "c", 20)] and not state.exists
+    assert watch(("y", None, None, 30, False)) == []
+    state.hasTimedOut, state.watermark = True, 30_001
+    assert watch() == [("y", None, None, 30)] and not state.exists
